@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airstate.operators import aircraft, landing, quality, registry, traffic, trajectory, zones
+from airstate.operators import aircraft, encounters, landing, quality, registry, traffic, trajectory, zones
 from airstate.operators.decode import decode_payloads
 from airstate.operators.filters import filter_bounding_box, filter_dates_countries
 from airstate.plans import loads, rewrite, views
@@ -229,6 +229,14 @@ def route_matrix(spark, d):
     return trajectory.route_matrix(_states(spark, d), _zones(spark, d))
 
 
+def separation_conflicts(spark, d):
+    return encounters.separation_conflicts(_states(spark, d))
+
+
+def encounter_groups(spark, d):
+    return encounters.encounter_groups(encounters.separation_conflicts(_states(spark, d)))
+
+
 # --- registry -----------------------------------------------------------------
 
 def unknown_aircraft(spark, d):

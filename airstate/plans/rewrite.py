@@ -39,12 +39,12 @@ def dedupe_table(states: DataFrame, root: str) -> None:
     )
 
 
-def write_fragmented(states: DataFrame, root: str, pieces: int = 4) -> None:
+def write_fragmented(states: DataFrame, root: str, pieces: int = 2) -> None:
     """Write a table with several files per hour (a stand-in for a table
     grown by many small appends)."""
     (
         states.select(*STATE_COLUMNS)
-        .repartition(pieces * 8)
+        .repartition(pieces)
         .write.mode("errorifexists")
         .partitionBy(*YMDH)
         .parquet(root)
