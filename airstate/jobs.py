@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airstate.operators import aircraft, encounters, landing, quality, registry, traffic, trajectory, zones
+from airstate.operators import aircraft, encounters, hotspots, landing, models, quality, registry, traffic, trajectory, zones
 from airstate.operators.decode import decode_payloads
 from airstate.operators.filters import filter_bounding_box, filter_dates_countries
 from airstate.plans import loads, rewrite, views
@@ -237,6 +237,37 @@ def encounter_groups(spark, d):
     return encounters.encounter_groups(encounters.separation_conflicts(_states(spark, d)))
 
 
+# --- learned and clustered -----------------------------------------------------
+
+def _report(spark, name, metric, value):
+    """Store a model's quality figure next to the job's output."""
+    out = new_work_dir(spark, name)
+    spark.createDataFrame([(name, metric, float(value))], "job string, metric string, value double").write.parquet(out)
+
+
+def on_ground_inference(spark, d):
+    fit = models.on_ground_inference(_states(spark, d))
+    _report(spark, "on_ground_inference", "holdout_accuracy", fit.holdout_accuracy)
+    return fit.predictions
+
+
+def aircraft_category_inference(spark, d):
+    fit = models.aircraft_category_inference(_states(spark, d), _registry(spark, d))
+    _report(spark, "aircraft_category_inference", "holdout_accuracy", fit.holdout_accuracy)
+    return fit.predictions
+
+
+def arrival_time_prediction(spark, d):
+    fixes, dest, airports = trajectory.flight_arrivals(_states(spark, d), _zones(spark, d))
+    fit = models.arrival_time_prediction(fixes, dest, airports)
+    _report(spark, "arrival_time_prediction", "holdout_mae_s", fit.holdout_accuracy)
+    return fit.predictions
+
+
+def hotspot_clusters(spark, d):
+    return hotspots.hotspot_clusters(_states(spark, d))
+
+
 # --- registry -----------------------------------------------------------------
 
 def unknown_aircraft(spark, d):
@@ -384,32 +415,28 @@ def stream_landing_load(spark, d):
     work = _landed(spark, d, "stream_landing_load")
     root = f"{work}/state"
     copy_table(_states(spark, d), root)
-    sjobs.stream_landing_load(spark, f"{work}/landing", root, f"{work}/checkpoint", max_files_per_trigger=5)
+    sjobs.stream_landing_load(spark, f"{work}/landing", root, f"{work}/checkpoint")
     return scan_state_table(spark, root)
 
 
 def stream_emergency_alerts(spark, d):
     work = _landed(spark, d, "stream_emergency_alerts")
-    return sjobs.stream_emergency_alerts(spark, f"{work}/landing", f"{work}/out", f"{work}/checkpoint", 5)
+    return sjobs.stream_emergency_alerts(spark, f"{work}/landing", f"{work}/out", f"{work}/checkpoint")
 
 
 def stream_unique_aircraft_hourly(spark, d):
     work = _landed(spark, d, "stream_unique_aircraft_hourly")
-    return sjobs.stream_unique_aircraft_hourly(
-        spark, f"{work}/landing", f"{work}/out", f"{work}/checkpoint", max_files_per_trigger=5
-    )
+    return sjobs.stream_unique_aircraft_hourly(spark, f"{work}/landing", f"{work}/out", f"{work}/checkpoint")
 
 
 def stream_zone_counts_hourly(spark, d):
     work = _landed(spark, d, "stream_zone_counts_hourly")
-    return sjobs.stream_zone_counts_hourly(
-        spark, f"{work}/landing", _zones(spark, d), f"{work}/out", f"{work}/checkpoint", 5
-    )
+    return sjobs.stream_zone_counts_hourly(spark, f"{work}/landing", _zones(spark, d), f"{work}/out", f"{work}/checkpoint")
 
 
 def stream_latest_positions(spark, d):
     work = _landed(spark, d, "stream_latest_positions")
-    return sjobs.stream_latest_positions(spark, f"{work}/landing", f"{work}/latest", f"{work}/checkpoint", 5)
+    return sjobs.stream_latest_positions(spark, f"{work}/landing", f"{work}/latest", f"{work}/checkpoint")
 
 
 __all__ = [n for n in dir() if not n.startswith("_")]

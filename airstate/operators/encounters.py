@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airstate.functions.geo import haversine_m
+from airstate.operators.graph import connected_components
 from airstate.schema import EARTH_RADIUS_M, PLACEHOLDER_ICAO24
 
 # Minimum separation: 5 NM horizontally and 300 m vertically.
@@ -98,36 +99,12 @@ def separation_conflicts(
     )
 
 
-def encounter_groups(conflicts: DataFrame, checkpoint_every: int = 4, max_iterations: int = 64) -> DataFrame:
-    """Connected components of the conflict graph of each snapshot.
-
-    Label propagation over the edge list: every node starts with its own
-    address and repeatedly takes the smallest label among its neighbours
-    until no label changes.  Each round is one join and one aggregation on
-    (snapshot, node); lineage is cut with ``checkpoint()`` every few rounds.
-    Components inside one snapshot are small, so few rounds are needed.
-    """
-    e = conflicts.select("fetch_time", F.col("icao24_a").alias("src"), F.col("icao24_b").alias("dst")).distinct()
-    edges = e.unionByName(e.select("fetch_time", F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    edges = edges.checkpoint()
-    labels = edges.groupBy("fetch_time", F.col("src").alias("node")).agg(
-        F.least(F.min("dst"), F.first("src")).alias("label")
-    )
-    for i in range(max_iterations):
-        nxt = (
-            edges.join(labels.withColumnRenamed("node", "dst"), ["fetch_time", "dst"])
-            .groupBy("fetch_time", F.col("src").alias("node"))
-            .agg(F.min("label").alias("nl"))
-            .join(labels, ["fetch_time", "node"])
-            .select("fetch_time", "node", F.least("label", "nl").alias("label"), (F.col("nl") < F.col("label")).alias("_chg"))
-        )
-        nxt = nxt.checkpoint() if (i + 1) % checkpoint_every == 0 else nxt.cache()
-        changed = nxt.where("_chg").limit(1).count()
-        labels = nxt.drop("_chg")
-        if not changed:
-            break
-    else:
-        raise RuntimeError("encounter groups did not converge")
+def encounter_groups(conflicts: DataFrame) -> DataFrame:
+    """Connected components of the conflict graph of each snapshot: one row
+    per aircraft in a component, with the component's smallest address as
+    group_id and its size.  Aircraft without a conflict are not listed."""
+    edges = conflicts.select("fetch_time", F.col("icao24_a").alias("src"), F.col("icao24_b").alias("dst"))
+    labels = connected_components(edges, ["fetch_time"])
     sizes = labels.groupBy("fetch_time", "label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, ["fetch_time", "label"]).select(
         "fetch_time", F.col("node").alias("icao24"), F.col("label").alias("group_id"), "group_size"

@@ -9,9 +9,15 @@ from pyspark.sql import functions as F
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast ``df`` only when it holds at most ``max_rows`` rows.
 
-    The count runs on the small side only.  Above the bound the DataFrame is
+    The count runs on the small side only, and the counted side is cached so
+    that repeated use (every micro-batch of a stream-static join) does not
+    derive it again.  Above the bound the cache is dropped, the DataFrame is
     returned unchanged and Spark plans a shuffle join (with AQE skew
     handling) instead.
     """
+    df = df.cache()
     n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    if n <= max_rows:
+        return F.broadcast(df)
+    df.unpersist()
+    return df
