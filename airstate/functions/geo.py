@@ -80,18 +80,33 @@ def parse_wkt_columns() -> dict[str, Column]:
 
 
 def ring_edges(ring: Column) -> Column:
-    """Edges of a closed ring with the tangents the inside test needs."""
-    return F.transform(
-        F.sequence(F.lit(0), F.size(ring) - 1),
-        lambda i: F.struct(
-            ring[i]["lon"].alias("lon1"),
-            ring[i]["lat"].alias("lat1"),
-            ring[F.pmod(i + 1, F.size(ring))]["lon"].alias("lon2"),
-            ring[F.pmod(i + 1, F.size(ring))]["lat"].alias("lat2"),
-            F.tan(F.radians(ring[i]["lat"])).alias("t1"),
-            F.tan(F.radians(ring[F.pmod(i + 1, F.size(ring))]["lat"])).alias("t2"),
-        ),
-    )
+    """Edges of a closed ring with the constants the inside test needs.
+
+    With d = sin(lam2 - lam1), a = tan(phi1) / d and b = tan(phi2) / d, the
+    tangent of the arc's latitude at longitude lam is
+    a sin(lam2 - lam) + b sin(lam - lam1) = p sin(lam) + q cos(lam)
+    where p = b cos(lam1) - a cos(lam2) and q = a sin(lam2) - b sin(lam1),
+    so the per-point work is two products once sin/cos of lam are known.
+    """
+
+    def edge(i):
+        p1 = ring[i]
+        p2 = ring[F.pmod(i + 1, F.size(ring))]
+        d = F.sin(F.radians(p2["lon"] - p1["lon"]))
+        a = F.try_divide(F.tan(F.radians(p1["lat"])), d)
+        b = F.try_divide(F.tan(F.radians(p2["lat"])), d)
+        return F.struct(
+            p1["lon"].alias("lon1"),
+            p1["lat"].alias("lat1"),
+            p2["lon"].alias("lon2"),
+            p2["lat"].alias("lat2"),
+            F.tan(F.radians(p1["lat"])).alias("t1"),
+            F.tan(F.radians(p2["lat"])).alias("t2"),
+            (b * F.cos(F.radians(p1["lon"])) - a * F.cos(F.radians(p2["lon"]))).alias("p"),
+            (a * F.sin(F.radians(p2["lon"])) - b * F.sin(F.radians(p1["lon"]))).alias("q"),
+        )
+
+    return F.transform(F.sequence(F.lit(0), F.size(ring) - 1), edge)
 
 
 def _arc_lat(e: Column, lam: Column) -> Column:
@@ -115,10 +130,50 @@ def arc_latitude_bounds(edges: Column) -> tuple[Column, Column]:
     return (F.array_min(samples) - _ARC_MARGIN_DEG, F.array_max(samples) + _ARC_MARGIN_DEG)
 
 
-def point_in_edges(lon: Column, lat: Column, edges: Column) -> Column:
-    """True when (lon, lat) lies inside the ring given by ``edges``."""
+def point_terms(lon: Column, lat: Column) -> dict[str, Column]:
+    """Per-point terms of the inside test, computed once per row."""
+    return {
+        "_pt_sin": F.sin(F.radians(lon)),
+        "_pt_cos": F.cos(F.radians(lon)),
+        "_pt_tan": F.tan(F.radians(lat)),
+    }
+
+
+def point_in_edges(lon: Column, lat: Column, edges: Column, terms: dict[str, Column] | None = None) -> Column:
+    """True when (lon, lat) lies inside the ring given by ``edges``.
+
+    ``terms`` are the columns of ``point_terms`` when already added to the
+    rows; otherwise they are computed inline.
+    """
+    t = terms or point_terms(lon, lat)
+    sl, cl, tp = t["_pt_sin"], t["_pt_cos"], t["_pt_tan"]
     crossings = F.filter(
         edges,
-        lambda e: ((e["lon1"] > lon) != (e["lon2"] > lon)) & (_arc_lat(e, lon) > lat),
+        lambda e: ((e["lon1"] > lon) != (e["lon2"] > lon)) & (e["p"] * sl + e["q"] * cl > tp),
     )
     return F.pmod(F.size(crossings), F.lit(2)) == 1
+
+
+# Edge fields the unrolled inside test reads, one column per edge and field.
+EDGE_FIELDS = ["lon1", "lon2", "p", "q"]
+
+
+def edge_columns(edges: Column, n: int, prefix: str = "_e") -> dict[str, Column]:
+    """Spread the first ``n`` edges into flat columns (null past the ring)."""
+    return {f"{prefix}{i}_{f}": F.get(edges, i)[f] for i in range(n) for f in EDGE_FIELDS}
+
+
+def point_in_edge_columns(lon: Column, terms: dict[str, Column], n: int, prefix: str = "_e") -> Column:
+    """The inside test over edges spread by ``edge_columns``.
+
+    Unlike the array form, this is plain arithmetic over columns, so it is
+    compiled with the rest of the stage by whole-stage code generation.
+    A missing edge (null) never counts as a crossing.
+    """
+    sl, cl, tp = terms["_pt_sin"], terms["_pt_cos"], terms["_pt_tan"]
+    total = F.lit(0)
+    for i in range(n):
+        e = {f: F.col(f"{prefix}{i}_{f}") for f in EDGE_FIELDS}
+        cross = ((e["lon1"] > lon) != (e["lon2"] > lon)) & (e["p"] * sl + e["q"] * cl > tp)
+        total = total + F.when(cross, 1).otherwise(0)
+    return F.pmod(total, F.lit(2)) == 1
