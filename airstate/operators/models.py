@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -150,7 +150,7 @@ def arrival_time_prediction(segments_rows: DataFrame, dest: DataFrame, airports:
     time_position, longitude, latitude, baro_altitude, velocity,
     vertical_rate, true_track); ``dest``: per segment its destination
     airport and arrival time (completed flights); ``airports``: zone_id and
-    centre.  A gradient-boosted regressor learns remaining seconds from
+    centre.  A random-forest regressor learns remaining seconds from
     distance to the airport, closing speed, altitude and climb rate on
     completed flights (held out by address hash) and predicts the arrival
     time from every airborne fix, returned next to the actual arrival.
@@ -179,7 +179,7 @@ def arrival_time_prediction(segments_rows: DataFrame, dest: DataFrame, airports:
     # Materialised once: the boosting rounds each pass over the training set.
     train = x.where(F.col("label") > 0).persist(StorageLevel.MEMORY_AND_DISK)
     held = F.pmod(F.xxhash64("icao24"), F.lit(5)) == 0
-    model = GBTRegressor(maxIter=20, maxDepth=5, seed=5).fit(train.where(~held))
+    model = RandomForestRegressor(numTrees=24, maxDepth=8, seed=5).fit(train.where(~held))
     err = model.transform(train.where(held)).agg(F.avg(F.abs(F.col("prediction") - F.col("label"))).alias("mae")).first()
     mae = float(err["mae"]) if err["mae"] is not None else float("nan")
     log.info("arrival model: held-out mean absolute error %.0f s", mae)

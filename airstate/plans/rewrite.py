@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airstate.operators.aircraft import newest_per_address
 from airstate.schema import PARTITION_COLUMNS as YMDH
 from airstate.schema import STATE_COLUMNS
-from airstate.sources.state_table import scan_state_table
+from airstate.sources.state_table import clustered_by_hour, scan_state_table
 
 # Salt buckets per hour for rewrites: an hour is spread over this many tasks
 # (and files) so one busy hour never lands in a single task.
@@ -53,7 +53,8 @@ def write_fragmented(states: DataFrame, root: str, pieces: int = 2) -> None:
 
 def compact_hours(spark: SparkSession, src: str, dst: str, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> int:
     """Rewrite table ``src`` into ``dst`` with one file per hour partition
-    (more only when an hour exceeds ``max_rows_per_file``).
+    (more only when an hour exceeds the advisory partition size or
+    ``max_rows_per_file``).
 
     The new table is complete and verified (same row count) before it is
     returned; switching readers from ``src`` to ``dst`` is then a single
@@ -61,7 +62,7 @@ def compact_hours(spark: SparkSession, src: str, dst: str, max_rows_per_file: in
     """
     table = scan_state_table(spark, src)
     (
-        table.repartition(*YMDH)
+        clustered_by_hour(table)
         .write.mode("errorifexists")
         .option("maxRecordsPerFile", max_rows_per_file)
         .partitionBy(*YMDH)
