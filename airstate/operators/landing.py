@@ -104,6 +104,20 @@ WHERE n_copies >= 2 AND capture_id <> first_capture_id
 """
 
 
+CLASSIFY_PAYLOADS_SQL = """
+SELECT capture_id, box_id, landed_at,
+       CASE WHEN NOT coalesce(json_valid(payload), false) OR trim(payload) = '' THEN 'invalid_json'
+            WHEN json_type(payload) <> 'OBJECT' OR json_extract(payload, '$.states') IS NULL THEN 'no_states'
+            WHEN json_type(payload, '$.states') = 'ARRAY' AND json_array_length(payload, '$.states') > 0 THEN 'ok'
+            ELSE 'empty' END AS status,
+       CASE WHEN coalesce(json_valid(payload), false) AND trim(payload) <> '' AND json_type(payload) = 'OBJECT'
+                 AND json_extract(payload, '$.states') IS NOT NULL
+            THEN CAST(CASE WHEN json_type(payload, '$.states') = 'ARRAY' THEN json_array_length(payload, '$.states')
+                           ELSE 0 END AS INTEGER) END AS n_states
+FROM landing_files
+"""
+
+
 def _good_with_time(payloads: DataFrame) -> DataFrame:
     body = parse_body(F.col("payload"))
     status, n = classify(body)

@@ -128,3 +128,13 @@ def type_traffic_daily(states: DataFrame, registry: DataFrame) -> DataFrame:
         F.count_distinct(normalise_address(F.col("icao24"))).alias("n_aircraft"),
         F.count(F.lit(1)).alias("n_rows"),
     )
+
+
+REGISTRY_CURRENT_SQL = """
+WITH v AS (SELECT DISTINCT * FROM aircraft_registry),
+r AS (SELECT lower(trim(icao24, ' ')) AS addr, * FROM v)
+SELECT addr AS icao24, registration, manufacturer, model, type_code, operator, operator_code,
+       CASE WHEN built_year <> 0 THEN built_year END AS built_year, valid_from,
+       count(*) OVER (PARTITION BY addr) AS n_versions
+FROM r QUALIFY row_number() OVER (PARTITION BY addr ORDER BY valid_from DESC NULLS LAST) = 1
+"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from airstate.operators import aircraft, encounters, landing, quality, registry, traffic, trajectory
+from airstate.operators import aircraft, encounters, landing, quality, registry, traffic, trajectory, zones
 from tests.conftest import TABLES, assert_same, data_dir, duck
 
 CASES = [
@@ -25,6 +25,11 @@ CASES = [
     (quality.duplicate_vectors, quality.DUPLICATE_VECTORS_SQL),
     (quality.data_quality_hourly, quality.DATA_QUALITY_HOURLY_SQL),
     (encounters.separation_conflicts, encounters.SEPARATION_CONFLICTS_SQL),
+    (trajectory.position_jump_anomalies, trajectory.POSITION_JUMP_ANOMALIES_SQL),
+    (trajectory.flight_segments, trajectory.FLIGHT_SEGMENTS_SQL),
+    (trajectory.flight_distance_daily, trajectory.FLIGHT_DISTANCE_DAILY_SQL),
+    (aircraft.emergency_squawk_alerts, aircraft.EMERGENCY_SQUAWK_ALERTS_SQL),
+    (aircraft.aircraft_activity_summary, aircraft.AIRCRAFT_ACTIVITY_SUMMARY_SQL),
 ]
 
 
@@ -48,3 +53,14 @@ def test_registry_and_landing_match_sql(spark, scale):
     assert_same(registry.unknown_aircraft(t["state_vectors"], t["aircraft_registry"]),
                 con.execute(registry.UNKNOWN_AIRCRAFT_SQL).df())
     assert_same(landing.duplicate_payloads(t["landing_files"]), con.execute(landing.DUPLICATE_PAYLOADS_SQL).df())
+    assert_same(landing.classify_payloads(t["landing_files"]), con.execute(landing.CLASSIFY_PAYLOADS_SQL).df())
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_zone_operators_match_sql(spark, scale):
+    folder = data_dir(scale)
+    t = _tables(spark, folder)
+    con = duck(folder)
+    assert_same(zones.zone_membership(t["state_vectors"], t["zones"]), con.execute(zones.ZONE_MEMBERSHIP_SQL).df())
+    assert_same(zones.aircraft_in_zone_hourly(t["state_vectors"], t["zones"]),
+                con.execute(zones.AIRCRAFT_IN_ZONE_HOURLY_SQL).df())
