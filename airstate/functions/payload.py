@@ -11,6 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from airstate.schema import SNAPSHOT_SCHEMA
+
+# Target types of the snapshot fields.  Vectors are read one by one (as
+# VARIANT) so that a malformed vector cannot void the others of its body.
+_TIME_TYPE = SNAPSHOT_SCHEMA["time"].dataType.simpleString()
+
 STATUS_OK = "ok"
 STATUS_EMPTY = "empty"
 STATUS_NO_STATES = "no_states"
@@ -24,7 +30,7 @@ def parse_body(payload: Column) -> Column:
 
 def body_time(body: Column) -> Column:
     """The top-level ``time`` field as whole epoch seconds (null if absent)."""
-    return F.try_variant_get(body, "$.time", "bigint")
+    return F.try_variant_get(body, "$.time", _TIME_TYPE)
 
 
 def body_states_field(body: Column) -> Column:
