@@ -41,49 +41,56 @@ def separation_conflicts(
 ) -> DataFrame:
     """Distinct pairs (a < b) closer than both separations in one snapshot.
 
-    Cells are ``horizontal_m`` tall in latitude; in longitude a cell is as
-    wide as ``horizontal_m`` at the cell band's pole-side edge, so any
-    partner lies within the neighbouring cells.  One side is replicated to
-    the cells its search disc can reach (at most 3 x 3 cells x 3 altitude
-    layers); the other side keeps its own cell, and an equi-join on
-    (snapshot, cell, layer) pairs them.
+    Each point keeps one home cell: latitude bands and altitude layers are
+    twice the separations, and a band's longitude cells are as wide as its
+    height measured at its pole-side edge.  Each point is also replicated
+    to every (band, cell, layer) that its search box (the separations
+    around it) overlaps, which is one to eight cells and usually one or
+    two.  An equi-join of home cells with search replicas on (snapshot,
+    band, cell, layer) meets every close pair exactly once per direction,
+    and the exact haversine and altitude tests decide.
     """
     pts = _airborne_points(states)
     dlat = horizontal_m / _M_PER_DEG
+    band_h = 2 * dlat
+    layer_h = 2 * vertical_m
 
     def band_width(band):
-        # Longitude width of cells in a latitude band: the separation radius
-        # measured at the band's edge nearest the pole, plus a margin.
-        edge = F.greatest(F.abs(band * dlat), F.abs((band + 1) * dlat))
-        return F.lit(dlat) / F.cos(F.radians(F.least(edge + 2 * dlat, F.lit(89.0))))
+        edge = F.greatest(F.abs(band * band_h), F.abs((band + 1) * band_h))
+        return F.lit(band_h) / F.cos(F.radians(F.least(edge, F.lit(89.0))))
 
-    home = pts.withColumns(
-        {"_clat": F.floor(F.col("latitude") / dlat), "_layer": F.floor(F.col("baro_altitude") / vertical_m)}
-    ).withColumn("_clon", F.floor(F.col("longitude") / band_width(F.col("_clat"))))
-
-    # Search side: every (band, lon cell, layer) the point's disc can reach.
-    reach = F.lit(dlat) / F.cos(F.radians(F.least(F.abs(F.col("latitude")) + 2 * dlat, F.lit(89.0))))
+    lat, lon, alt = F.col("latitude"), F.col("longitude"), F.col("baro_altitude")
+    home = pts.withColumns({"_band": F.floor(lat / band_h), "_layer": F.floor(alt / layer_h)}).withColumn(
+        "_cell", F.floor(lon / band_width(F.col("_band")))
+    )
+    # Longitude half-width of the search box at the box's pole-side latitude.
+    reach = F.lit(dlat) / F.cos(F.radians(F.least(F.abs(lat) + dlat, F.lit(89.0))))
     search = (
-        home.select(
-            F.col("fetch_time"), F.col("icao24").alias("icao24_b"), F.col("longitude").alias("lon_b"),
-            F.col("latitude").alias("lat_b"), F.col("baro_altitude").alias("alt_b"),
-            F.explode(F.sequence(F.col("_clat") - 1, F.col("_clat") + 1)).alias("_clat"),
-            F.col("_layer").alias("_own_layer"),
+        pts.select(
+            "fetch_time",
+            F.col("icao24").alias("icao24_b"),
+            lon.alias("lon_b"),
+            lat.alias("lat_b"),
+            alt.alias("alt_b"),
             reach.alias("_reach"),
+            F.explode(F.sequence(F.floor((lat - dlat) / band_h), F.floor((lat + dlat) / band_h))).alias("_band"),
+        )
+        .withColumn(
+            "_layer",
+            F.explode(F.sequence(F.floor((F.col("alt_b") - vertical_m) / layer_h), F.floor((F.col("alt_b") + vertical_m) / layer_h))),
         )
-        .withColumn("_layer", F.explode(F.sequence(F.col("_own_layer") - 1, F.col("_own_layer") + 1)))
         .withColumn(
-            "_clon",
+            "_cell",
             F.explode(
                 F.sequence(
-                    F.floor((F.col("lon_b") - F.col("_reach")) / band_width(F.col("_clat"))),
-                    F.floor((F.col("lon_b") + F.col("_reach")) / band_width(F.col("_clat"))),
+                    F.floor((F.col("lon_b") - F.col("_reach")) / band_width(F.col("_band"))),
+                    F.floor((F.col("lon_b") + F.col("_reach")) / band_width(F.col("_band"))),
                 )
             ),
         )
-        .drop("_own_layer", "_reach")
+        .drop("_reach")
     )
-    j = home.join(search, ["fetch_time", "_clat", "_clon", "_layer"]).where(F.col("icao24") < F.col("icao24_b"))
+    j = home.join(search, ["fetch_time", "_band", "_cell", "_layer"]).where(F.col("icao24") < F.col("icao24_b"))
     d = haversine_m(F.col("longitude"), F.col("latitude"), F.col("lon_b"), F.col("lat_b"))
     v = F.abs(F.col("baro_altitude") - F.col("alt_b"))
     return (
