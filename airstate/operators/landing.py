@@ -80,15 +80,21 @@ def check_envelope(payloads: DataFrame, strict: bool = True) -> DataFrame:
 def duplicate_payloads(payloads: DataFrame) -> DataFrame:
     """Re-uploads: files whose body repeats an earlier file of the same box.
 
-    Bodies are grouped by (box, body hash) and confirmed by comparing the
-    bodies themselves, so a hash collision can never merge different bodies.
+    Candidates are found from (box, body hash, body length) alone, so the
+    first shuffle moves a few numbers per file, not the bodies.  Only files
+    in a candidate group are compared on the bodies themselves, so a hash
+    collision can never merge different bodies.
     """
-    p = payloads.where(F.length("payload") > 0).withColumn("_h", F.xxhash64("payload"))
+    p = payloads.where(F.length("payload") > 0).withColumns(
+        {"_h": F.xxhash64("payload"), "_len": F.length("payload")}
+    )
+    cand = p.groupBy("box_id", "_h", "_len").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
+    rows = p.join(cand.select("box_id", "_h", "_len"), ["box_id", "_h", "_len"], "left_semi")
     w = Window.partitionBy("box_id", "_h", "payload")
     order = F.struct("landed_at", "capture_id")
     first = F.min_by(F.col("capture_id"), order).over(w)
     return (
-        p.withColumns({"first_capture_id": first, "n_copies": F.count(F.lit(1)).over(w)})
+        rows.withColumns({"first_capture_id": first, "n_copies": F.count(F.lit(1)).over(w)})
         .where((F.col("n_copies") >= 2) & (F.col("capture_id") != F.col("first_capture_id")))
         .select("capture_id", "box_id", "landed_at", "first_capture_id", "n_copies")
     )
