@@ -53,11 +53,14 @@ def register_state_table(spark: SparkSession, root: str, name: str = STATE_TABLE
 def register_views(spark: SparkSession, states: DataFrame, zone_table: DataFrame) -> dict[str, str]:
     """Create or replace the five analysis views; returns name -> description.
 
-    The views are session views over DataFrame plans; their descriptions
-    are kept in a ``state_view_catalog`` view so SQL users can read them.
+    Each view is a session view over the operator's DataFrame plan, created
+    with its description as the view comment; the descriptions are also
+    listed in a ``state_view_catalog`` view so SQL users can read them.
     """
-    for name, (_, build) in VIEWS.items():
-        build(states, zone_table).createOrReplaceTempView(name)
+    for name, (desc, build) in VIEWS.items():
+        build(states, zone_table).createOrReplaceTempView(f"_{name}_plan")
+        text = desc.replace("'", "\\'")
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} COMMENT '{text}' AS SELECT * FROM _{name}_plan")
     desc = {n: d for n, (d, _) in VIEWS.items()}
     spark.createDataFrame(list(desc.items()), "view_name string, description string").createOrReplaceTempView(
         "state_view_catalog"
