@@ -26,6 +26,11 @@ def hour_start(ts: Column) -> Column:
     return F.timestamp_micros(us - F.pmod(us, F.lit(_US_PER_HOUR)))
 
 
+def truncate_to_hour(ts: Column) -> Column:
+    """The hour a timestamp falls in (UTC), as used for ``hour_start``."""
+    return hour_start(ts)
+
+
 def utc_date(ts: Column) -> Column:
     """UTC calendar date of a timestamp, whatever the session zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_US_PER_DAY)).cast("int"))
