@@ -18,7 +18,6 @@ from airstate.operators import aircraft, encounters, hotspots, landing, models,
 from airstate.operators.decode import decode_payloads
 from airstate.operators.filters import filter_bounding_box, filter_dates_countries
 from airstate.plans import loads, rewrite, views
-from airstate.schema import STATE_COLUMNS
 from airstate.sources.landing_zone import write_landing
 from airstate.sources.state_table import copy_table, scan_state_table
 from airstate.sources.workspace import new_work_dir
