@@ -62,3 +62,37 @@ def decode_payloads(payloads: DataFrame, keep: list[str] | None = None) -> DataF
     """Stored bodies -> state rows; ``keep`` lists payload columns to carry."""
     keep = keep or []
     return decode_vectors(explode_states(payloads.select(*keep, "payload")))
+
+
+def _epoch_sql(x: str) -> str:
+    v = f"trunc(TRY_CAST(TRY_CAST({x} AS DECIMAL(38,9)) AS DOUBLE))"
+    return f"CASE WHEN {v} BETWEEN -62135596800 AND 253402300799 THEN to_timestamp(CAST({v} AS BIGINT)) END"
+
+
+def _slot_sql(i: int, kind: str) -> str:
+    x = f"json_extract_string(vec, '$[{i}]')"
+    if kind == "string":
+        return x
+    if kind == "double":
+        return f"TRY_CAST({x} AS DOUBLE)"
+    if kind == "int":
+        return f"TRY_CAST(trunc(TRY_CAST(TRY_CAST({x} AS DECIMAL(38,9)) AS DOUBLE)) AS INTEGER)"
+    if kind == "boolean":
+        return f"CASE {x} WHEN 'true' THEN true WHEN 'false' THEN false END"
+    return _epoch_sql(x)
+
+
+# Decoding as DuckDB SQL over `landing_files`, an independent statement of
+# what decode_payloads returns.
+DECODE_SNAPSHOTS_SQL = (
+    "WITH b AS (SELECT payload FROM landing_files WHERE coalesce(json_valid(payload), false)"
+    " AND trim(payload) <> '' AND json_type(payload) = 'OBJECT'),"
+    " v AS (SELECT TRY_CAST(json_extract(payload, '$.time') AS BIGINT) AS t,"
+    " unnest(CAST(json_extract(payload, '$.states') AS JSON[])) AS vec FROM b"
+    " WHERE json_type(payload, '$.states') = 'ARRAY'),"
+    " d AS (SELECT CASE WHEN t BETWEEN -62135596800 AND 253402300799 THEN to_timestamp(t) END AS fetch_time, "
+    + ", ".join(f"{_slot_sql(i, kind)} AS {name}" for i, name, kind in VECTOR_SLOTS)
+    + " FROM v)"
+    " SELECT *, CAST(year(fetch_time) AS INTEGER) AS year, CAST(month(fetch_time) AS INTEGER) AS month,"
+    " CAST(day(fetch_time) AS INTEGER) AS day, CAST(hour(fetch_time) AS INTEGER) AS hour FROM d"
+)

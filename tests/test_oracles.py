@@ -2,7 +2,7 @@
 
 import pytest
 
-from airstate.operators import aircraft, encounters, landing, quality, registry, traffic, trajectory, zones
+from airstate.operators import aircraft, decode, encounters, landing, quality, registry, traffic, trajectory, zones
 from tests.conftest import TABLES, assert_same, data_dir, duck
 
 CASES = [
@@ -54,6 +54,7 @@ def test_registry_and_landing_match_sql(spark, scale):
                 con.execute(registry.UNKNOWN_AIRCRAFT_SQL).df())
     assert_same(landing.duplicate_payloads(t["landing_files"]), con.execute(landing.DUPLICATE_PAYLOADS_SQL).df())
     assert_same(landing.classify_payloads(t["landing_files"]), con.execute(landing.CLASSIFY_PAYLOADS_SQL).df())
+    assert_same(decode.decode_payloads(t["landing_files"]), con.execute(decode.DECODE_SNAPSHOTS_SQL).df())
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
