@@ -82,17 +82,27 @@ def _slot_sql(i: int, kind: str) -> str:
     return _epoch_sql(x)
 
 
-# Decoding as DuckDB SQL over `landing_files`, an independent statement of
-# what decode_payloads returns.
-DECODE_SNAPSHOTS_SQL = (
-    "WITH b AS (SELECT payload FROM landing_files WHERE coalesce(json_valid(payload), false)"
-    " AND trim(payload) <> '' AND json_type(payload) = 'OBJECT'),"
-    " v AS (SELECT TRY_CAST(json_extract(payload, '$.time') AS BIGINT) AS t,"
-    " unnest(CAST(json_extract(payload, '$.states') AS JSON[])) AS vec FROM b"
-    " WHERE json_type(payload, '$.states') = 'ARRAY'),"
-    " d AS (SELECT CASE WHEN t BETWEEN -62135596800 AND 253402300799 THEN to_timestamp(t) END AS fetch_time, "
-    + ", ".join(f"{_slot_sql(i, kind)} AS {name}" for i, name, kind in VECTOR_SLOTS)
-    + " FROM v)"
-    " SELECT *, CAST(year(fetch_time) AS INTEGER) AS year, CAST(month(fetch_time) AS INTEGER) AS month,"
-    " CAST(day(fetch_time) AS INTEGER) AS day, CAST(hour(fetch_time) AS INTEGER) AS hour FROM d"
-)
+def decode_sql(keep: list[str] | None = None) -> str:
+    """Decoding as DuckDB SQL over ``landing_files``, an independent
+    statement of what ``decode_payloads`` returns (``keep`` lists landing
+    columns carried to every row)."""
+    k = "".join(f"{c}, " for c in (keep or []))
+    return (
+        f"WITH b AS (SELECT {k}payload FROM landing_files WHERE coalesce(json_valid(payload), false)"
+        " AND trim(payload) <> '' AND json_type(payload) = 'OBJECT'),"
+        f" v AS (SELECT {k}TRY_CAST(json_extract(payload, '$.time') AS BIGINT) AS t,"
+        " unnest(CAST(json_extract(payload, '$.states') AS JSON[])) AS vec FROM b"
+        " WHERE json_type(payload, '$.states') = 'ARRAY'),"
+        " d AS (SELECT CASE WHEN t BETWEEN -62135596800 AND 253402300799 THEN to_timestamp(t) END AS fetch_time, "
+        + ", ".join(f"{_slot_sql(i, kind)} AS {name}" for i, name, kind in VECTOR_SLOTS)
+        + f"{''.join(', ' + c for c in (keep or []))} FROM v)"
+        " SELECT * EXCLUDE (" + ", ".join(["fetch_time"] + [n for _, n, _ in VECTOR_SLOTS] + (keep or [])) + "),"
+        " fetch_time, " + ", ".join(n for _, n, _ in VECTOR_SLOTS) + ","
+        " CAST(year(fetch_time) AS INTEGER) AS year, CAST(month(fetch_time) AS INTEGER) AS month,"
+        " CAST(day(fetch_time) AS INTEGER) AS day, CAST(hour(fetch_time) AS INTEGER) AS hour"
+        + "".join(", " + c for c in (keep or []))
+        + " FROM d"
+    )
+
+
+DECODE_SNAPSHOTS_SQL = decode_sql()

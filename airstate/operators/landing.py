@@ -224,3 +224,46 @@ __all__ = [
     "check_envelope", "envelope_summary", "duplicate_payloads", "snapshot_sizes", "poll_gaps",
     "late_payload_report", "poll_box_filter", "out_of_box_vectors",
 ]
+
+
+def _box_sql(inside: bool) -> str:
+    from airstate.operators.decode import decode_sql
+
+    cond = ("latitude BETWEEN lat_min AND lat_max AND longitude BETWEEN lon_min AND lon_max")
+    return f"WITH r AS ({decode_sql(['capture_id', 'box_id'])}) SELECT r.* FROM r JOIN poll_boxes USING (box_id) " + (
+        f"WHERE {cond}" if inside else f"WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND NOT ({cond})"
+    )
+
+
+POLL_BOX_FILTER_SQL = _box_sql(True)
+OUT_OF_BOX_VECTORS_SQL = (
+    "SELECT capture_id, box_id, icao24, fetch_time, longitude, latitude FROM (" + _box_sql(False) + ")"
+)
+
+_GOOD_TIME_SQL = """
+WITH c AS (
+  SELECT capture_id, box_id, landed_at,
+         CASE WHEN NOT coalesce(json_valid(payload), false) OR trim(payload) = '' THEN 'invalid_json'
+              WHEN json_type(payload) <> 'OBJECT' OR json_extract(payload, '$.states') IS NULL THEN 'no_states'
+              WHEN json_type(payload, '$.states') = 'ARRAY' AND json_array_length(payload, '$.states') > 0 THEN 'ok'
+              ELSE 'empty' END AS status,
+         CASE WHEN json_type(payload, '$.states') = 'ARRAY' THEN json_array_length(payload, '$.states') ELSE 0 END AS n,
+         CASE WHEN coalesce(json_valid(payload), false) AND trim(payload) <> '' AND json_type(payload) = 'OBJECT'
+              THEN TRY_CAST(json_extract(payload, '$.time') AS BIGINT) END AS t
+  FROM landing_files),
+g AS (SELECT *, to_timestamp(t) AS payload_time FROM c WHERE t BETWEEN -62135596800 AND 253402300799)
+"""
+
+SNAPSHOT_SIZES_SQL = _GOOD_TIME_SQL + """
+SELECT box_id, date_trunc('hour', payload_time) AS hour_start, count(*) AS n_files, sum(n) AS n_vectors,
+       CAST(min(n) AS INTEGER) AS min_vectors, CAST(max(n) AS INTEGER) AS max_vectors
+FROM g WHERE status IN ('ok', 'empty') GROUP BY ALL
+"""
+
+LATE_PAYLOAD_REPORT_SQL = _GOOD_TIME_SQL + """
+, h AS (SELECT capture_id, box_id, landed_at, payload_time, date_trunc('hour', landed_at) AS folder_hour,
+               date_trunc('hour', payload_time) AS payload_hour FROM g)
+SELECT *, CAST((epoch(folder_hour) - epoch(payload_hour)) / 3600 AS INTEGER) AS hours_off,
+       abs((epoch(folder_hour) - epoch(payload_hour)) / 3600) > 1 AS beyond_margin
+FROM h WHERE folder_hour <> payload_hour
+"""

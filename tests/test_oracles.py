@@ -2,7 +2,7 @@
 
 import pytest
 
-from airstate.operators import aircraft, decode, encounters, landing, quality, registry, traffic, trajectory, zones
+from airstate.operators import aircraft, decode, encounters, filters, landing, quality, registry, traffic, trajectory, zones
 from tests.conftest import TABLES, assert_same, data_dir, duck
 
 CASES = [
@@ -30,6 +30,8 @@ CASES = [
     (trajectory.flight_distance_daily, trajectory.FLIGHT_DISTANCE_DAILY_SQL),
     (aircraft.emergency_squawk_alerts, aircraft.EMERGENCY_SQUAWK_ALERTS_SQL),
     (aircraft.aircraft_activity_summary, aircraft.AIRCRAFT_ACTIVITY_SUMMARY_SQL),
+    (filters.filter_bounding_box, filters.BOUNDING_BOX_FILTER_SQL),
+    (trajectory.track_gap_interpolation, trajectory.TRACK_GAP_INTERPOLATION_SQL),
 ]
 
 
@@ -55,6 +57,11 @@ def test_registry_and_landing_match_sql(spark, scale):
     assert_same(landing.duplicate_payloads(t["landing_files"]), con.execute(landing.DUPLICATE_PAYLOADS_SQL).df())
     assert_same(landing.classify_payloads(t["landing_files"]), con.execute(landing.CLASSIFY_PAYLOADS_SQL).df())
     assert_same(decode.decode_payloads(t["landing_files"]), con.execute(decode.DECODE_SNAPSHOTS_SQL).df())
+    p, b = t["landing_files"], t["poll_boxes"]
+    assert_same(landing.poll_box_filter(p, b), con.execute(landing.POLL_BOX_FILTER_SQL).df())
+    assert_same(landing.out_of_box_vectors(p, b), con.execute(landing.OUT_OF_BOX_VECTORS_SQL).df())
+    assert_same(landing.snapshot_sizes(p), con.execute(landing.SNAPSHOT_SIZES_SQL).df())
+    assert_same(landing.late_payload_report(p), con.execute(landing.LATE_PAYLOAD_REPORT_SQL).df())
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
@@ -65,3 +72,14 @@ def test_zone_operators_match_sql(spark, scale):
     assert_same(zones.zone_membership(t["state_vectors"], t["zones"]), con.execute(zones.ZONE_MEMBERSHIP_SQL).df())
     assert_same(zones.aircraft_in_zone_hourly(t["state_vectors"], t["zones"]),
                 con.execute(zones.AIRCRAFT_IN_ZONE_HOURLY_SQL).df())
+    assert_same(zones.zone_dwell_time(t["state_vectors"], t["zones"]), con.execute(zones.ZONE_DWELL_TIME_SQL).df())
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_dashboard_slice_matches_sql(spark, scale):
+    import datetime as dt
+
+    folder = data_dir(scale)
+    s = _tables(spark, folder)["state_vectors"]
+    got = filters.filter_dates_countries(s, dt.date(2026, 3, 28), dt.date(2026, 3, 30), ["France", "Germany", "Türkiye"])
+    assert_same(got, duck(folder).execute(filters.DASHBOARD_FILTER_SQL).df())
