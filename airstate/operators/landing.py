@@ -267,3 +267,34 @@ SELECT *, CAST((epoch(folder_hour) - epoch(payload_hour)) / 3600 AS INTEGER) AS
        abs((epoch(folder_hour) - epoch(payload_hour)) / 3600) > 1 AS beyond_margin
 FROM h WHERE folder_hour <> payload_hour
 """
+
+LAND_PAYLOADS_SQL = """
+SELECT box_id || '/' || strftime(landed_at, '%Y/%m/%d/%H') || '/states_' || strftime(landed_at, '%Y%m%d_%H%M%S')
+       || '.json' AS path, capture_id, payload
+FROM landing_files
+"""
+
+ENVELOPE_CHECK_SQL = """
+SELECT count(*) FILTER (WHERE length(payload) > 0) AS n_files,
+       coalesce(bool_or(CASE WHEN ok THEN json_exists(payload, '$.time') ELSE false END), false) AS has_time,
+       coalesce(bool_or(CASE WHEN ok THEN json_exists(payload, '$.states') ELSE false END), false) AS has_states
+FROM (SELECT payload, CASE WHEN coalesce(json_valid(payload), false) AND trim(payload) <> ''
+                           THEN json_type(payload) = 'OBJECT' ELSE false END AS ok FROM landing_files)
+"""
+
+QUARANTINE_BAD_PAYLOADS_SQL = """
+SELECT capture_id, box_id, landed_at,
+       CASE WHEN NOT coalesce(json_valid(payload), false) OR trim(payload) = '' THEN 'invalid_json'
+            ELSE 'no_states' END AS status, payload
+FROM landing_files
+WHERE NOT coalesce(json_valid(payload), false) OR trim(payload) = '' OR json_type(payload) <> 'OBJECT'
+   OR json_extract(payload, '$.states') IS NULL
+"""
+
+POLL_GAPS_SQL = _GOOD_TIME_SQL + """
+, slots AS (SELECT box_id, unnest(range(TIMESTAMPTZ '2026-04-05 00:00:00+00', TIMESTAMPTZ '2026-04-07 00:00:00+00',
+                                        INTERVAL 10 MINUTE)) AS slot_start FROM poll_boxes)
+SELECT box_id, slot_start FROM slots s
+WHERE NOT EXISTS (SELECT 1 FROM g WHERE g.box_id = s.box_id AND g.status IN ('ok', 'empty')
+                  AND g.payload_time >= s.slot_start AND g.payload_time < s.slot_start + INTERVAL 10 MINUTE)
+"""

@@ -70,3 +70,7 @@ FROM state_vectors s GROUP BY year, month, day, hour
 def dedupe(states: DataFrame) -> DataFrame:
     """Distinct rows of the state table (all columns, nulls equal)."""
     return states.dropDuplicates(STATE_COLUMNS)
+
+DEDUPE_STATE_TABLE_SQL = "SELECT DISTINCT * FROM state_vectors"
+
+COMPACT_STATE_HOURS_SQL = "SELECT * FROM state_vectors"

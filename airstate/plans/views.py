@@ -79,3 +79,19 @@ def publish_state_views(spark: SparkSession, root: str, zone_table: DataFrame) -
     for c in counts[1:]:
         out = out.unionByName(c)
     return out.select("view_name", F.col("n_rows").cast("long"))
+
+
+def _view_counts_sql() -> str:
+    from airstate.operators import traffic, trajectory, zones
+
+    parts = {
+        "vw_unique_aircraft_per_hour": traffic.UNIQUE_AIRCRAFT_HOURLY_SQL,
+        "vw_aircraft_count_by_origin_hourly": traffic.AIRCRAFT_BY_ORIGIN_HOURLY_SQL,
+        "vw_avg_flight_metrics_hourly": traffic.FLIGHT_METRICS_HOURLY_SQL,
+        "vw_aircraft_in_zone_hourly": zones.AIRCRAFT_IN_ZONE_HOURLY_SQL,
+        "vw_flight_trajectories_sequenced": trajectory.FLIGHT_TRAJECTORIES_SQL,
+    }
+    return " UNION ALL ".join(f"SELECT '{n}' AS view_name, count(*) AS n_rows FROM ({q})" for n, q in parts.items())
+
+
+PUBLISH_STATE_VIEWS_SQL = _view_counts_sql()
