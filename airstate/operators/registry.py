@@ -32,10 +32,16 @@ def registry_current(registry: DataFrame) -> DataFrame:
     """One row per normalised address from its newest registration."""
     v = registry_versions(registry)
     rest = [c for c in REGISTRY_COLUMNS if c != "icao24"]
+    # Newest valid_from wins (an unknown date ranks lowest); the remaining
+    # columns break ties so the choice is reproducible.
+    rank = F.struct(
+        F.coalesce(F.col("valid_from"), F.lit("0001-01-01").cast("date")).alias("_v"),
+        *[F.col(c) for c in rest if c != "valid_from"],
+    )
     return (
         v.groupBy("addr")
         .agg(
-            F.max_by(F.struct(*rest), F.col("valid_from")).alias("_r"),
+            F.max_by(F.struct(*rest), rank).alias("_r"),
             F.count(F.lit(1)).alias("n_versions"),
         )
         .select(
@@ -136,5 +142,27 @@ r AS (SELECT lower(trim(icao24, ' ')) AS addr, * FROM v)
 SELECT addr AS icao24, registration, manufacturer, model, type_code, operator, operator_code,
        CASE WHEN built_year <> 0 THEN built_year END AS built_year, valid_from,
        count(*) OVER (PARTITION BY addr) AS n_versions
-FROM r QUALIFY row_number() OVER (PARTITION BY addr ORDER BY valid_from DESC NULLS LAST) = 1
+FROM r QUALIFY row_number() OVER (PARTITION BY addr ORDER BY coalesce(valid_from, DATE '0001-01-01') DESC,
+    registration DESC NULLS LAST, manufacturer DESC NULLS LAST, model DESC NULLS LAST, type_code DESC NULLS LAST,
+    operator DESC NULLS LAST, operator_code DESC NULLS LAST, built_year DESC NULLS LAST) = 1
+"""
+
+_ENRICHED_SQL = """
+WITH r AS (SELECT DISTINCT lower(trim(icao24, ' ')) AS addr, valid_from, registration, type_code, operator, operator_code
+           FROM aircraft_registry WHERE valid_from IS NOT NULL),
+s AS (SELECT *, lower(trim(icao24, ' ')) AS addr, CAST(fetch_time AS DATE) AS d FROM state_vectors),
+e AS (SELECT s.* EXCLUDE (addr, d), s.addr, r.registration, r.type_code, r.operator, r.operator_code
+      FROM s ASOF LEFT JOIN r ON s.addr = r.addr AND s.d >= r.valid_from)
+"""
+
+ENRICH_WITH_REGISTRY_SQL = _ENRICHED_SQL + "SELECT * EXCLUDE (addr) FROM e"
+
+OPERATOR_TRAFFIC_HOURLY_SQL = _ENRICHED_SQL + """
+SELECT year, month, day, hour, operator_code, count(DISTINCT addr) AS n_aircraft FROM e
+WHERE operator_code IS NOT NULL GROUP BY ALL
+"""
+
+TYPE_TRAFFIC_DAILY_SQL = _ENRICHED_SQL + """
+SELECT CAST(fetch_time AS DATE) AS day, type_code, count(DISTINCT addr) AS n_aircraft, count(*) AS n_rows FROM e
+WHERE fetch_time IS NOT NULL GROUP BY ALL
 """

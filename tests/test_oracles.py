@@ -52,8 +52,12 @@ def test_registry_and_landing_match_sql(spark, scale):
     folder = data_dir(scale)
     t = _tables(spark, folder)
     con = duck(folder)
-    assert_same(registry.unknown_aircraft(t["state_vectors"], t["aircraft_registry"]),
-                con.execute(registry.UNKNOWN_AIRCRAFT_SQL).df())
+    sv, reg = t["state_vectors"], t["aircraft_registry"]
+    assert_same(registry.unknown_aircraft(sv, reg), con.execute(registry.UNKNOWN_AIRCRAFT_SQL).df())
+    assert_same(registry.registry_current(reg), con.execute(registry.REGISTRY_CURRENT_SQL).df())
+    assert_same(registry.enrich_with_registry(sv, reg), con.execute(registry.ENRICH_WITH_REGISTRY_SQL).df())
+    assert_same(registry.operator_traffic_hourly(sv, reg), con.execute(registry.OPERATOR_TRAFFIC_HOURLY_SQL).df())
+    assert_same(registry.type_traffic_daily(sv, reg), con.execute(registry.TYPE_TRAFFIC_DAILY_SQL).df())
     assert_same(landing.duplicate_payloads(t["landing_files"]), con.execute(landing.DUPLICATE_PAYLOADS_SQL).df())
     assert_same(landing.classify_payloads(t["landing_files"]), con.execute(landing.CLASSIFY_PAYLOADS_SQL).df())
     assert_same(decode.decode_payloads(t["landing_files"]), con.execute(decode.DECODE_SNAPSHOTS_SQL).df())
