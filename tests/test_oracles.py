@@ -77,6 +77,10 @@ def test_zone_operators_match_sql(spark, scale):
     assert_same(zones.aircraft_in_zone_hourly(t["state_vectors"], t["zones"]),
                 con.execute(zones.AIRCRAFT_IN_ZONE_HOURLY_SQL).df())
     assert_same(zones.zone_dwell_time(t["state_vectors"], t["zones"]), con.execute(zones.ZONE_DWELL_TIME_SQL).df())
+    assert_same(trajectory.takeoffs_landings(t["state_vectors"], t["zones"]),
+                con.execute(zones.TAKEOFFS_LANDINGS_SQL).df())
+    assert_same(trajectory.airport_movements_hourly(t["state_vectors"], t["zones"]),
+                con.execute(zones.AIRPORT_MOVEMENTS_HOURLY_SQL).df())
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
