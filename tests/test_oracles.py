@@ -81,6 +81,8 @@ def test_zone_operators_match_sql(spark, scale):
                 con.execute(zones.TAKEOFFS_LANDINGS_SQL).df())
     assert_same(trajectory.airport_movements_hourly(t["state_vectors"], t["zones"]),
                 con.execute(zones.AIRPORT_MOVEMENTS_HOURLY_SQL).df())
+    assert_same(trajectory.zone_transits(t["state_vectors"], t["zones"]), con.execute(zones.ZONE_TRANSITS_SQL).df())
+    assert_same(trajectory.route_matrix(t["state_vectors"], t["zones"]), con.execute(zones.ROUTE_MATRIX_SQL).df())
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
