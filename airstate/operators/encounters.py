@@ -130,3 +130,16 @@ pairs AS (
   FROM p a JOIN p b ON a.fetch_time = b.fetch_time AND a.icao24 < b.icao24)
 SELECT DISTINCT * FROM pairs WHERE distance_m < 9260 AND vertical_m < 300
 """
+
+
+ENCOUNTER_GROUPS_SQL = """
+WITH RECURSIVE c AS (""" + SEPARATION_CONFLICTS_SQL + """),
+e AS (SELECT fetch_time, icao24_a AS src, icao24_b AS dst FROM c
+      UNION SELECT fetch_time, icao24_b, icao24_a FROM c),
+lab(fetch_time, node, label) AS (
+  SELECT fetch_time, src, src FROM e
+  UNION
+  SELECT e.fetch_time, e.dst, lab.label FROM lab JOIN e ON lab.fetch_time = e.fetch_time AND lab.node = e.src),
+g AS (SELECT fetch_time, node, min(label) AS group_id FROM lab GROUP BY fetch_time, node)
+SELECT fetch_time, node AS icao24, group_id, count(*) OVER (PARTITION BY fetch_time, group_id) AS group_size FROM g
+"""

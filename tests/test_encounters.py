@@ -78,3 +78,12 @@ def test_groups_are_connected_components(spark):
         comps.setdefault(find(node), []).append(node)
     want = {n: (min(x[1] for x in c), len(c)) for c in comps.values() for n in c}
     assert got == want and len(got) > 10
+
+
+def test_groups_match_sql_on_sample_tables(spark):
+    from airstate.operators.encounters import ENCOUNTER_GROUPS_SQL
+    from tests.conftest import assert_same, data_dir, duck
+
+    folder = data_dir("sf0.01")
+    states = spark.read.parquet(f"{folder}/state_vectors.parquet")
+    assert_same(encounter_groups(separation_conflicts(states)), duck(folder).execute(ENCOUNTER_GROUPS_SQL).df())
