@@ -33,3 +33,14 @@ def test_quarantine_partitions_files(spark):
 def test_duplicate_payloads_point_at_first_copy(spark):
     d = duplicate_payloads(scenario(spark)).collect()
     assert [(r["capture_id"], r["first_capture_id"], r["n_copies"]) for r in d] == [(11, 1, 2)]
+
+
+def test_empty_body_is_a_zero_byte_file(spark, tmp_path):
+    import os
+
+    p = scenario(spark)
+    root = str(tmp_path / "landing-empty")
+    written = {r["capture_id"]: r["path"] for r in write_landing(p, root).collect()}
+    empty = [r["capture_id"] for r in p.collect() if r["payload"] == ""]
+    assert empty and all(os.path.getsize(os.path.join(root, written[c])) == 0 for c in empty)
+    assert written[14] == "bx1/2026/04/05/08/states_20260405_081004.json"
