@@ -43,4 +43,4 @@ def test_empty_body_is_a_zero_byte_file(spark, tmp_path):
     written = {r["capture_id"]: r["path"] for r in write_landing(p, root).collect()}
     empty = [r["capture_id"] for r in p.collect() if r["payload"] == ""]
     assert empty and all(os.path.getsize(os.path.join(root, written[c])) == 0 for c in empty)
-    assert written[14] == "bx1/2026/04/05/08/states_20260405_081004.json"
+    assert written[empty[0]] == "bx1/2026/04/05/08/states_20260405_081004.json"
