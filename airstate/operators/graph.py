@@ -6,37 +6,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(
-    edges: DataFrame, group: list[str], checkpoint_every: int = 4, max_iterations: int = 200
-) -> DataFrame:
+def connected_components(edges: DataFrame, group: list[str]) -> DataFrame:
     """Label every node of ``edges`` (columns ``src``, ``dst`` plus ``group``)
     with the smallest node of its component within its group.
 
-    Min-label propagation: each round joins the labels onto the edges and
-    keeps the smallest label seen per node, until no label changes.  Each
-    round is one shuffle join and one aggregation on (group, node); lineage
-    is cut with ``checkpoint()`` every few rounds so long chains stay
-    cheap to plan and safe to recompute after an executor loss.
-    Returns (group..., node, label).
+    Every round hangs each node's neighbours on the smallest of them, first
+    the larger neighbours, then the smaller ones, so that components shrink
+    to stars in a number of rounds that grows with the logarithm of their
+    size, however long a chain is.  A round is two joins and aggregations on
+    (group, node); ``checkpoint()`` cuts the lineage after each, so that a
+    lost executor costs one round at most.
+    Returns (group..., node, label); an edge from a node to itself labels it.
     """
-    e = edges.select(*group, "src", "dst").where(F.col("src") != F.col("dst")).distinct()
-    both = e.unionByName(e.select(*group, F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = both.checkpoint()
-    labels = both.groupBy(*group, F.col("src").alias("node")).agg(F.min("dst").alias("_m")).select(
-        *group, "node", F.least("node", "_m").alias("label")
+    nodes = edges.select(*group, F.explode(F.array("src", "dst")).alias("node")).distinct()
+    links = (
+        edges.where("src <> dst")
+        .select(*group, F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+        .distinct()
+        .checkpoint()
     )
-    for i in range(max_iterations):
-        nbr = (
-            both.join(labels.withColumnRenamed("node", "dst"), [*group, "dst"])
-            .groupBy(*group, F.col("src").alias("node"))
-            .agg(F.min("label").alias("_nl"))
+    state = _fingerprint(links)
+    while state[0]:
+        both = links.unionByName(links.select(*group, F.col("dst").alias("src"), F.col("src").alias("dst")))
+        smallest = both.groupBy(*group, "src").agg(F.least(F.min("dst"), F.col("src")).alias("_least"))
+        links = (
+            both.where("dst > src").join(smallest, [*group, "src"]).select(*group, F.col("dst").alias("src"), F.col("_least").alias("dst"))
+        ).distinct()
+        smallest = links.groupBy(*group, "src").agg(F.min("dst").alias("_least"))
+        joined = links.join(smallest, [*group, "src"])
+        links = (
+            joined.select(*group, F.col("dst").alias("src"), F.col("_least").alias("dst"))
+            .unionByName(smallest.select(*group, "src", F.col("_least").alias("dst")))
+            .where("src <> dst")
+            .distinct()
+            .checkpoint()
         )
-        nxt = nbr.join(labels, [*group, "node"]).select(
-            *group, "node", F.least("label", "_nl").alias("label"), (F.col("_nl") < F.col("label")).alias("_chg")
-        )
-        nxt = nxt.checkpoint() if (i + 1) % checkpoint_every == 0 else nxt.cache()
-        changed = nxt.where("_chg").limit(1).count()
-        labels = nxt.drop("_chg")
-        if not changed:
-            return labels
-    raise RuntimeError("connected components did not converge")
+        before, state = state, _fingerprint(links)
+        if state == before:
+            break
+    return nodes.join(links.withColumnsRenamed({"src": "node", "dst": "_least"}), [*group, "node"], "left").select(
+        *group, "node", F.coalesce("_least", "node").alias("label")
+    )
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    """Number of links and a value that changes when any of them does."""
+    row = links.select(F.xxhash64(*links.columns).alias("h")).agg(F.count("h"), F.bit_xor("h"), F.sum(F.col("h") % 1_000_003)).first()
+    return tuple(row)
