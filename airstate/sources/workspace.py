@@ -2,8 +2,8 @@
 
 Work goes under the cluster's checkpoint folder (``spark.checkpoint.dir`` /
 ``SparkContext.setCheckpointDir``), which on a cluster is shared storage
-that every executor can reach.  A machine-local temporary folder would not
-survive an executor loss, so none is used.
+that every executor can reach.  Only a local master, whose tasks all run on
+one machine, falls back to a temporary folder there.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     sc = spark.sparkContext
     d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not d and sc.master.startswith("local"):
+    if not d and (sc.master == "local" or sc.master.startswith("local[")):
         import tempfile
 
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="airstate-"))
