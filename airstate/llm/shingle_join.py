@@ -5,6 +5,7 @@ part of one (its prefix) shares a shingle with that of the other.  Candidates
 come from an order by frequency, rarest first, in which common passages come
 last; they must also share a prefix shingle in the ascending and in the
 descending order of the shingles' hashes before their sets are compared.
+Short outlines of the sets rule out most candidates earlier still.
 
 Documents with equal sets form one class.  Only links between classes matter
 for groups, so classes that share a prefix shingle are first compared with
@@ -17,7 +18,7 @@ No link is lost: shingles are 64-bit hashes, and all filters are exact.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -84,79 +85,128 @@ def _prefix(size: int, percent: int) -> int:
     return size - -(-size * percent // 100) + 1
 
 
-def _documents(docs: DataFrame, id_col: str, text_col: str, words: int, percent: int, levels) -> DataFrame:
-    """Per row its id, class, set size and the class' prefix shingles, these once per task and class."""
+def _outline(tokens: np.ndarray) -> bytes:
+    """How many shingles fall into each of a number of cells that suits the set's size."""
+    cells = max(64, (1 << len(tokens).bit_length()) >> 2)
+    return np.bincount((tokens & np.uint64(cells - 1)).astype(np.int64), minlength=cells).astype(np.uint8).tobytes()
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, level_of = set(), levels.value
-        for batch in batches:
-            for rows, texts in slices(batch):
-                classes, sizes, prefixes = [], [], []
-                for tokens in shingle_sets(texts, words):
-                    sizes.append(len(tokens))
-                    classes.append(None)
-                    prefixes.append(None)
-                    if len(tokens):
-                        level = level_of[_cells(tokens)]
-                        classes[-1] = own = _class_id(tokens, level)
-                        if own not in seen:
-                            seen.add(own)
-                            order = np.argsort(level, kind="stable")[: _prefix(len(tokens), percent)]
-                            prefixes[-1] = tokens[order].view(np.int64)
-                yield pa.record_batch({
-                    "id": rows.column(0), "class": pa.array(classes, pa.int64()), "size": pa.array(sizes, pa.int64()),
-                    "prefix": pa.array(prefixes, pa.list_(pa.int64())),
-                })
-
-    kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(read, f"id {kind}, class long, size long, prefix array<long>")
-
-
-def _shared_shingles(documents: DataFrame, keep: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
-    """Classes by shared prefix shingle (``token``, ``class``, ``pivot``); of
-    shingles that the same classes share, one stands for all."""
-    held = documents.where("prefix IS NOT NULL")
-    each = held.select(F.explode("prefix").alias("token"), "class")
-    shared = each.groupBy("token").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
-    bits = documents.sparkSession.sparkContext.broadcast(bit_map(keep(shared.select("token"), "shared"), "token"))
 
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column(1)
-            tokens = lists.flatten().to_numpy(zero_copy_only=False)
-            classes = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), lists.value_lengths().to_numpy(zero_copy_only=False))
-            needed = marked(bits.value, tokens)
-            yield pa.record_batch({"token": pa.array(tokens[needed]), "class": pa.array(classes[needed])})
+def _most_in_common(left: bytes, right: bytes) -> int:
+    """The intersection of two sets with these outlines has no more shingles than this."""
+    a, b = np.frombuffer(left, np.uint8), np.frombuffer(right, np.uint8)
+    cells = min(len(a), len(b))
+    return int(np.minimum(a.reshape(-1, cells).sum(axis=0), b.reshape(-1, cells).sum(axis=0)).sum())
+
 
-    rows = keep(held.select("class", "prefix").mapInArrow(choose, "token long, class long").distinct(), "shared-rows")
+class _Corpus:
+    """Passes over the texts of one table.  Sets are made anew in each pass:
+    that is quicker than to store them, as they take more room than the texts."""
+
+    def __init__(self, docs: DataFrame, id_col: str, text_col: str, words: int, percent: int, work: str):
+        self.docs, self.id_col, self.text_col, self.words, self.percent, self.work = docs, id_col, text_col, words, percent, work
+        self.context = docs.sparkSession.sparkContext
+        self.levels = self.context.broadcast(_frequencies(docs, text_col, words))
+
+    def keep(self, rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{self.work}/{name}")
+        return rows.sparkSession.read.parquet(f"{self.work}/{name}")
+
+    def documents(self) -> DataFrame:
+        """Per row its id, class and set size, and the class' outline, this once per task and class."""
+        words, levels = self.words, self.levels
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            seen = set()
+            for batch in batches:
+                for rows, texts in slices(batch):
+                    classes, sizes, outlines = [], [], []
+                    for tokens in shingle_sets(texts, words):
+                        own = _class_id(tokens, levels.value[_cells(tokens)]) if len(tokens) else None
+                        sizes.append(len(tokens))
+                        classes.append(own)
+                        outlines.append(None if own is None or own in seen else _outline(tokens))
+                        seen.add(own)
+                    yield pa.record_batch({
+                        "id": rows.column(0), "class": pa.array(classes, pa.int64()),
+                        "size": pa.array(sizes, pa.int64()), "outline": pa.array(outlines, pa.binary()),
+                    })
+
+        kind = self.docs.schema[self.id_col].dataType.simpleString()
+        return self.docs.select(self.id_col, self.text_col).mapInArrow(read, f"id {kind}, class long, size long, outline binary")
+
+    def prefixes(self, wanted=None) -> DataFrame:
+        """Each class' prefix shingles (``token``), rarest first; only those marked in ``wanted``, if given."""
+        words, percent, levels = self.words, self.percent, self.levels
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            seen = set()
+            for batch in batches:
+                for _, texts in slices(batch, 0):
+                    found = []
+                    for tokens in shingle_sets(texts, words):
+                        if len(tokens):
+                            level = levels.value[_cells(tokens)]
+                            own = _class_id(tokens, level)
+                            if own not in seen:
+                                seen.add(own)
+                                first = tokens[np.argsort(level, kind="stable")[: _prefix(len(tokens), percent)]].view(np.int64)
+                                if wanted is not None:
+                                    first = first[marked(wanted.value, first)]
+                                found.append((own, first))
+                    if found:
+                        tokens = np.concatenate([f for _, f in found])
+                        owners = np.repeat(np.array([c for c, _ in found], np.int64), [len(f) for _, f in found])
+                        yield pa.record_batch({"token": pa.array(tokens), "class": pa.array(owners)})
+
+        return self.docs.select(self.text_col).mapInArrow(read, "token long, class long")
+
+    def contents(self, classes: DataFrame) -> DataFrame:
+        """The whole shingle sets of some classes."""
+        words, levels, wanted = self.words, self.levels, self.context.broadcast(bit_map(classes, "class"))
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            seen = set()
+            for batch in batches:
+                for _, texts in slices(batch, 0):
+                    found = {}
+                    for tokens in shingle_sets(texts, words):
+                        if len(tokens):
+                            own = _class_id(tokens, levels.value[_cells(tokens)])
+                            if own not in seen and marked(wanted.value, np.array([own]))[0]:
+                                seen.add(own)
+                                found[own] = tokens.tobytes()
+                    yield pa.record_batch({"class": pa.array(found, pa.int64()), "tokens": pa.array(found.values(), pa.binary())})
+
+        return self.docs.select(self.text_col).mapInArrow(read, "class long, tokens binary").groupBy("class").agg(F.first("tokens").alias("tokens"))
+
+
+def _shared_shingles(corpus: _Corpus) -> DataFrame:
+    """Classes by shared prefix shingle (``token``, ``class``, ``pivot``); of
+    shingles that the same classes share, one stands for all."""
+    part = F.col("class").cast("int")  # tells two classes apart as well, in half the room
+    shared = corpus.prefixes().groupBy("token").agg(F.min(part).alias("low"), F.max(part).alias("high")).where("low <> high")
+    wanted = corpus.context.broadcast(bit_map(shared, "token"))
+    rows = corpus.keep(corpus.prefixes(wanted).distinct(), "shared-rows")
     members = rows.groupBy("token").agg(
         F.count("class").alias("n"), F.bit_xor(F.xxhash64("class")).alias("all"), F.min("class").alias("pivot")
     )
     one = members.where("n > 1").groupBy("n", "all", "pivot").agg(F.min("token").alias("token"))
-    return rows.join(keep(one.select("token", "pivot"), "shared-once"), "token")
+    return rows.join(corpus.keep(one.select("token", "pivot"), "shared-once"), "token")
 
 
-def _contents(docs: DataFrame, text_col: str, words: int, levels, wanted) -> DataFrame:
-    """The whole shingle sets of the wanted classes."""
+def _compare(pairs: DataFrame, outlines: DataFrame, corpus: _Corpus, name: str) -> DataFrame:
+    """Per pair of classes ``a``, ``b``, whether they are ``linked`` and their
+    ``distance``; where this is not ``exact``, the outlines show that it is at
+    least so large, and too large for a link."""
+    percent = corpus.percent
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, level_of = set(), levels.value
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, texts in slices(batch, 0):
-                found = {}
-                for tokens in shingle_sets(texts, words):
-                    if len(tokens):
-                        own = _class_id(tokens, level_of[_cells(tokens)])
-                        if own not in seen and marked(wanted.value, np.array([own]))[0]:
-                            seen.add(own)
-                            found[own] = tokens.tobytes()
-                yield pa.record_batch({"class": pa.array(found, pa.int64()), "tokens": pa.array(found.values(), pa.binary())})
-
-    return docs.select(text_col).mapInArrow(read, "class long, tokens binary").groupBy("class").agg(F.first("tokens").alias("tokens"))
-
-
-def _overlaps(pairs: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
-    """Compare the sets of class pairs ``a``, ``b``: their ``distance``, and whether they are ``linked``."""
+            sizes = batch.column(4).to_numpy() + batch.column(5).to_numpy()
+            most = np.array([_most_in_common(x.as_py(), y.as_py()) for x, y in zip(batch.column(2), batch.column(3))], np.int64)
+            open_ = 100 * most >= percent * (sizes - most)
+            distance = 1 - most / np.maximum(1, sizes - most)
+            yield pa.record_batch({"a": batch.column(0), "b": batch.column(1), "open": pa.array(open_), "distance": pa.array(np.maximum(distance, 0.0))})
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -172,9 +222,18 @@ def _overlaps(pairs: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
                 distance.append(1 - both / union)
             yield pa.record_batch({"a": batch.column(0), "b": batch.column(1), "linked": pa.array(linked, pa.bool_()), "distance": pa.array(distance, pa.float64())})
 
-    left = contents.select(F.col("class").alias("a"), F.col("tokens").alias("left"))
-    right = contents.select(F.col("class").alias("b"), F.col("tokens").alias("right"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(compare, "a long, b long, linked boolean, distance double")
+    a, b = (outlines.select(F.col("class").alias(x), F.col("outline").alias(f"{x}_outline"), F.col("size").alias(f"{x}_size")) for x in "ab")
+    bounded = pairs.join(a, "a").join(b, "b").select("a", "b", "a_outline", "b_outline", "a_size", "b_size")
+    bounded = corpus.keep(bounded.mapInArrow(bound, "a long, b long, open boolean, distance double"), f"{name}-bounds")
+    maybe, far = bounded.where("open").select("a", "b"), bounded.where("NOT open")
+    far = far.select("a", "b", F.lit(False).alias("linked"), "distance", F.lit(False).alias("exact"))
+    if maybe.isEmpty():
+        return far
+    contents = corpus.keep(corpus.contents(maybe.select(F.explode(F.array("a", "b")).alias("class")).distinct()), f"{name}-contents")
+    a, b = (contents.select(F.col("class").alias(x), F.col("tokens").alias(f"{x}_tokens")) for x in "ab")
+    both = maybe.join(a, "a").join(b, "b").select("a", "b", "a_tokens", "b_tokens")
+    compared = both.mapInArrow(compare, "a long, b long, linked boolean, distance double").withColumn("exact", F.lit(True))
+    return corpus.keep(compared, f"{name}-distances").unionByName(far)
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 75) -> DataFrame:
@@ -187,40 +246,37 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rows link with each other; of a group, null ids don't count unless there
     is no other.  No other column of ``docs`` is read.
     """
-    spark = docs.sparkSession
-    work = new_work_dir(spark, "shingle-join")
-
-    def keep(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{work}/{name}")
-        return spark.read.parquet(f"{work}/{name}")
-
-    levels = spark.sparkContext.broadcast(_frequencies(docs, text_col, words))
-    documents = keep(_documents(docs, id_col, text_col, words, percent, levels), "documents")
-    buckets = keep(_shared_shingles(documents, keep), "buckets")
-    wanted = spark.sparkContext.broadcast(bit_map(buckets.select("class").distinct(), "class"))
-    contents = keep(_contents(docs, text_col, words, levels, wanted), "contents")
+    corpus = _Corpus(docs, id_col, text_col, words, percent, new_work_dir(docs.sparkSession, "shingle-join"))
+    keep = corpus.keep
+    documents = keep(corpus.documents(), "documents")
+    buckets = keep(_shared_shingles(corpus), "buckets")
+    outlines = documents.where("outline IS NOT NULL").select("class", "outline", "size").dropDuplicates(["class"])
+    outlines = keep(outlines.join(buckets.select("class").distinct(), "class", "left_semi"), "outlines")
 
     to_pivot = buckets.where("class <> pivot").select(F.col("class").alias("a"), F.col("pivot").alias("b")).distinct()
-    first = keep(_overlaps(to_pivot, contents, percent), "pivot-distances")
+    first = _compare(to_pivot, outlines, corpus, "pivot")
     links = first.where("linked").select(F.col("a").alias("src"), F.col("b").alias("dst"))
     label = keep(connected_components(links, []), "pivot-groups")
 
-    # Buckets with classes outside the pivot's group: what else may link them?
-    placed = (
-        buckets.join(first.select(F.col("a").alias("class"), F.col("b").alias("pivot"), "distance"), ["class", "pivot"], "left")
+    # What can still link a class outside the pivot's group with another of its bucket?
+    own_label, pivot_label = F.coalesce("label", "class"), F.coalesce("pivot_label", "pivot")
+    placed = keep(
+        buckets.where("class <> pivot")
+        .join(first.select(F.col("a").alias("class"), F.col("b").alias("pivot"), "distance", "exact"), ["class", "pivot"])
         .join(label.select(F.col("node").alias("class"), "label"), "class", "left")
         .join(label.select(F.col("node").alias("pivot"), F.col("label").alias("pivot_label")), "pivot", "left")
-        .select("token", "class", F.coalesce("label", "class").alias("label"), F.coalesce("distance", F.lit(0.0)).alias("distance"),
-                (F.coalesce("label", "class") != F.coalesce("pivot_label", "pivot")).alias("outside"), (F.col("class") == F.col("pivot")).alias("is_pivot"))
+        .select("token", "class", own_label.alias("label"), "distance", "exact", (own_label != pivot_label).alias("outside")),
+        "placed",
+    )
+    x, y, near = placed.where("outside").alias("x"), placed.alias("y"), 1 - percent / 100 + 1e-9
+    too_far = (F.col("y.exact") & (F.col("x.distance") - F.col("y.distance") > near)) | (
+        F.col("x.exact") & (F.col("y.distance") - F.col("x.distance") > near)
     )
-    placed = keep(placed.where("NOT is_pivot").drop("is_pivot"), "placed")
-    x, y = placed.where("outside").alias("x"), placed.alias("y")
-    near = 1 - percent / 100 + 1e-9
     rest = x.join(
         y, (F.col("x.token") == F.col("y.token")) & (F.col("x.label") != F.col("y.label"))
-        & (F.abs(F.col("x.distance") - F.col("y.distance")) <= near) & (~F.col("y.outside") | (F.col("x.class") < F.col("y.class")))
+        & ~too_far & (~F.col("y.outside") | (F.col("x.class") < F.col("y.class")))
     ).select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")).distinct()
-    more = keep(_overlaps(keep(rest, "other-pairs"), contents, percent), "other-distances")
+    more = _compare(keep(rest, "other-pairs"), outlines, corpus, "other")
     more_links = more.where("linked").select(F.col("a").alias("src"), F.col("b").alias("dst"))
     if not more_links.isEmpty():
         stars = label.select(F.col("node").alias("src"), F.col("label").alias("dst"))

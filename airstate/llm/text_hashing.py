@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C13)  # 3 modulo 8, so short words keep nearly all 64 bits
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
