@@ -183,7 +183,7 @@ class _Corpus:
 def _shared_shingles(corpus: _Corpus) -> DataFrame:
     """Classes by shared prefix shingle (``token``, ``class``, ``pivot``); of
     shingles that the same classes share, one stands for all."""
-    part = F.col("class").cast("int")  # tells two classes apart as well, in half the room
+    part = F.col("class").bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")  # tells two classes apart as well, in half the room
     shared = corpus.prefixes().groupBy("token").agg(F.min(part).alias("low"), F.max(part).alias("high")).where("low <> high")
     wanted = corpus.context.broadcast(bit_map(shared, "token"))
     rows = corpus.keep(corpus.prefixes(wanted).distinct(), "shared-rows")
