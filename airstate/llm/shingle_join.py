@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airstate.llm.bit_maps import bit_map, marked
@@ -34,6 +34,8 @@ from airstate.sources.workspace import new_work_dir
 #: right results; more cells give sharper ones, and so fewer candidates.
 CELLS = 1 << 22
 _PARTS = 32
+#: Times that another pivot is drawn for classes that the first did not settle.
+MORE_PIVOTS = 3
 
 
 def _cells(tokens: np.ndarray) -> np.ndarray:
@@ -194,6 +196,11 @@ def _shared_shingles(corpus: _Corpus) -> DataFrame:
     return rows.join(corpus.keep(one.select("token", "pivot"), "shared-once"), "token")
 
 
+def _sizes_allow(x: str, y: str, percent: int) -> Column:
+    """Whether sets of these sizes can be similar at all."""
+    return 100 * F.least(x, y) >= percent * F.greatest(x, y)
+
+
 def _compare(pairs: DataFrame, outlines: DataFrame, corpus: _Corpus, name: str) -> DataFrame:
     """Per pair of classes ``a``, ``b``, whether they are ``linked`` and their
     ``distance``; where this is not ``exact``, the outlines show that it is at
@@ -258,29 +265,51 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     links = first.where("linked").select(F.col("a").alias("src"), F.col("b").alias("dst"))
     label = keep(connected_components(links, []), "pivot-groups")
 
+    sizes = outlines.select("class", "size")
+
+    def place(name: str) -> DataFrame:
+        """Bucket members with their groups, and whether theirs is another than the pivot's."""
+        own_label, pivot_label = F.coalesce("label", "class"), F.coalesce("pivot_label", "pivot")
+        return keep(
+            buckets.where("class <> pivot")
+            .join(first.select(F.col("a").alias("class"), F.col("b").alias("pivot"), "distance", "exact"), ["class", "pivot"])
+            .join(label.select(F.col("node").alias("class"), "label"), "class", "left")
+            .join(label.select(F.col("node").alias("pivot"), F.col("label").alias("pivot_label")), "pivot", "left")
+            .join(sizes, "class")
+            .select("token", "class", own_label.alias("label"), "distance", "exact", "size", (own_label != pivot_label).alias("outside")),
+            name,
+        )
+
+    def join_groups(found: DataFrame, name: str) -> DataFrame:
+        stars = label.select(F.col("node").alias("src"), F.col("label").alias("dst"))
+        more = found.where("linked").select(F.col("a").alias("src"), F.col("b").alias("dst"))
+        return keep(connected_components(stars.unionByName(more), []), name)
+
+    # More pivots, drawn from the members outside, settle further groups of near copies.
+    placed = place("placed")
+    for turn in range(MORE_PIVOTS):
+        outside = placed.where("outside")
+        drawn = outside.groupBy("token").agg(F.min(F.struct(F.xxhash64("class", F.lit(turn)), "class", "label", "size")).alias("drawn"))
+        pairs = outside.join(drawn, "token").where((F.col("label") != F.col("drawn.label")) & _sizes_allow("size", "drawn.size", percent))
+        pairs = keep(pairs.select(F.col("class").alias("a"), F.col("drawn.class").alias("b")).distinct(), f"pivot-pairs-{turn}")
+        found = _compare(pairs, outlines, corpus, f"pivot-{turn}")
+        if found.where("linked").isEmpty():
+            break
+        label = join_groups(found, f"pivot-groups-{turn}")
+        placed = place(f"placed-{turn}")
+
     # What can still link a class outside the pivot's group with another of its bucket?
-    own_label, pivot_label = F.coalesce("label", "class"), F.coalesce("pivot_label", "pivot")
-    placed = keep(
-        buckets.where("class <> pivot")
-        .join(first.select(F.col("a").alias("class"), F.col("b").alias("pivot"), "distance", "exact"), ["class", "pivot"])
-        .join(label.select(F.col("node").alias("class"), "label"), "class", "left")
-        .join(label.select(F.col("node").alias("pivot"), F.col("label").alias("pivot_label")), "pivot", "left")
-        .select("token", "class", own_label.alias("label"), "distance", "exact", (own_label != pivot_label).alias("outside")),
-        "placed",
-    )
     x, y, near = placed.where("outside").alias("x"), placed.alias("y"), 1 - percent / 100 + 1e-9
     too_far = (F.col("y.exact") & (F.col("x.distance") - F.col("y.distance") > near)) | (
         F.col("x.exact") & (F.col("y.distance") - F.col("x.distance") > near)
     )
     rest = x.join(
         y, (F.col("x.token") == F.col("y.token")) & (F.col("x.label") != F.col("y.label"))
-        & ~too_far & (~F.col("y.outside") | (F.col("x.class") < F.col("y.class")))
+        & ~too_far & _sizes_allow("x.size", "y.size", percent) & (~F.col("y.outside") | (F.col("x.class") < F.col("y.class")))
     ).select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")).distinct()
     more = _compare(keep(rest, "other-pairs"), outlines, corpus, "other")
-    more_links = more.where("linked").select(F.col("a").alias("src"), F.col("b").alias("dst"))
-    if not more_links.isEmpty():
-        stars = label.select(F.col("node").alias("src"), F.col("label").alias("dst"))
-        label = keep(connected_components(stars.unionByName(more_links), []), "groups")
+    if not more.where("linked").isEmpty():
+        label = join_groups(more, "groups")
 
     own = documents.select("id", "size", "class").join(label.withColumnRenamed("node", "class"), "class", "left")
     own = own.select("id", "size", F.coalesce("label", "class").alias("label"))
