@@ -12,10 +12,10 @@ def ts(*a):
     return dt.datetime(*a, tzinfo=UTC)
 
 
-def vector(icao, t, lon=1.3, lat=43.6, alt=1000.0, ground=False, squawk="1000", callsign="TST1    ", vel=100.0):
+def vector(icao, t, lon=3.4, lat=45.2, alt=2743.2, ground=False, squawk="4417", callsign="KVR92B  ", vel=163.5):
     """A made-up 17-slot state vector."""
     e = int(t.timestamp())
-    return [icao, callsign, "France", e, e, lon, lat, alt, ground, vel, 90.0, 0.0, None, alt, squawk, False, 0]
+    return [icao, callsign, "Latvia", e, e, lon, lat, alt, ground, vel, 215.0, 1.3, None, alt, squawk, False, 0]
 
 
 def body(t, vectors, pretty=False):
@@ -36,7 +36,7 @@ def scenario(spark):
     for h in (5, 6, 7):
         for m in (0, 20, 40):
             t = ts(2026, 4, 5, h, m, 3)
-            f.append((cid, "bx1", t + dt.timedelta(seconds=2), body(t, [vector("aa0001", t), vector("bb0002", t, lat=43.7)])))
+            f.append((cid, "bx1", t + dt.timedelta(seconds=2), body(t, [vector("aa0001", t), vector("bb0002", t, lat=45.9)])))
             cid += 1
     late = ts(2026, 4, 5, 6, 59, 57)
     f.append((cid, "bx1", ts(2026, 4, 5, 7, 0, 2), body(late, [vector("cc0003", late, squawk="7700")], pretty=True)))
