@@ -43,7 +43,7 @@ def remove_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``ids`` (packed 32-bit) and the ``text`` that they decode to."""
     encoded = byte_pair.encoded_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    return encoded.withColumn("text", F.decode("decoded", F.lit("UTF-8"))).drop("decoded")
+    return encoded.withColumn("text", F.decode("decoded", "UTF-8")).drop("decoded")
 
 
 STAGES = [
