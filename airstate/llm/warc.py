@@ -24,7 +24,11 @@ _BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|article|section|he
 _TAG = re.compile(r"</?[a-zA-Z!?][^>]*>")
 _TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
 _LINK = re.compile(r"""<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-_SPACE = re.compile(r"\s+")
+
+
+def _one_line(text: str) -> str:
+    """Each run of white space as one space, none at the ends."""
+    return " ".join(text.split())
 
 
 def digest(data: bytes) -> str:
@@ -34,7 +38,7 @@ def digest(data: bytes) -> str:
 def format_record(kind: str, headers: list[tuple[str, str]], block: bytes) -> bytes:
     """A WARC/1.1 record; digest and length are added."""
     lines = [("WARC-Type", kind), *headers, ("WARC-Block-Digest", digest(block)), ("Content-Length", str(len(block)))]
-    head = "".join(f"{name}: {_SPACE.sub(' ', value)}\r\n" for name, value in lines)
+    head = "".join(f"{name}: {_one_line(value)}\r\n" for name, value in lines)
     return b"WARC/1.1\r\n" + head.encode() + b"\r\n" + block + b"\r\n\r\n"
 
 
@@ -74,8 +78,8 @@ def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
 
 def page_text(page: str) -> str:
     """Visible text, a line for each block of the page."""
-    lines = _TAG.sub("", _BREAK.sub("\n", _SPACE.sub(" ", _HIDDEN.sub(" ", page)))).split("\n")
-    return "\n".join(filter(None, (_SPACE.sub(" ", html.unescape(line)).strip() for line in lines)))
+    lines = _TAG.sub("", _BREAK.sub("\n", _one_line(_HIDDEN.sub(" ", page)))).split("\n")
+    return "\n".join(filter(None, (_one_line(html.unescape(line)) for line in lines)))
 
 
 def derive(headers: dict[str, str], block: bytes) -> list[tuple[str, str, bytes, bytes]]:
@@ -93,7 +97,7 @@ def derive(headers: dict[str, str], block: bytes) -> list[tuple[str, str, bytes,
     about += [("title", html.unescape(title[1]))] if title else []
     about += [("outlink", html.unescape("".join(m))) for m in _LINK.findall(page)]
     about += [(f"source-{name.lower()}", value) for name, value in fields]
-    metadata = "".join(f"{name}: {_SPACE.sub(' ', value).strip()}\r\n" for name, value in about).encode()
+    metadata = "".join(f"{name}: {_one_line(value)}\r\n" for name, value in about).encode()
     records = []
     for kind, content, type_ in (("metadata", metadata, "application/warc-fields"), ("conversion", page_text(page).encode(), "text/plain; charset=utf-8")):
         own = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{kind} {source}')}>"  # the same if a task runs again
