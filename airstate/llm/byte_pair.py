@@ -12,7 +12,7 @@ from __future__ import annotations
 import base64
 import os
 import re
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import ahocorasick
 import numpy as np
@@ -26,7 +26,7 @@ SPLIT = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-#: Encoded words that a Python worker remembers.
+#: Encoded words, and encoded pieces of words, that a Python worker remembers.
 CACHED_WORDS = 500_000
 #: Pairs of tokens of which a worker remembers whether they stay apart.
 REMEMBERED_PAIRS = 500_000
@@ -116,6 +116,21 @@ class BytePairs:
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.bytes_of.__getitem__, ids))
 
+    @cached_property
+    def _tokens(self) -> pa.Array:
+        """Each id's bytes, at the place of the id."""
+        return pa.array(map(self.bytes_of.get, range(max(self.bytes_of) + 1)), pa.large_binary())
+
+    def decode_packed(self, ids: bytes) -> bytes:
+        """The bytes that little-endian unsigned 32-bit ids stand for."""
+        if not ids:
+            return b""
+        tokens = self._tokens.take(pa.array(np.frombuffer(ids, "<u4")))
+        if tokens.null_count:
+            raise KeyError("an id is not in the vocabulary")
+        _, offsets, data = tokens.buffers()
+        return data[: np.frombuffer(offsets, np.int64)[len(tokens)]].to_pybytes()
+
 
 class EditableText:
     """A text with its encoding, kept exact under appends and edits."""
@@ -170,10 +185,19 @@ class _WordIds(dict):
     """Packed ids of words with the space before them, encoded when first asked for."""
 
     def __init__(self, pairs: BytePairs, split: str):
-        self.pairs, self.find = pairs, regex.compile(split).findall
+        self.pairs, self.find, self.pieces = pairs, regex.compile(split).findall, {}
 
     def pack(self, text: str) -> bytes:
-        return np.array([i for piece in self.find(text) for i in self.pairs.encode_piece(piece.encode())], "<u4").tobytes()
+        """Words differ by the signs around them more often than their pieces do, so pieces are remembered too."""
+        packed = []
+        for piece in self.find(text):
+            ids = self.pieces.get(piece)
+            if ids is None:
+                ids = self.pieces[piece] = np.array(self.pairs.encode_piece(piece.encode()), "<u4").tobytes()
+            packed.append(ids)
+        if len(self.pieces) > CACHED_WORDS:
+            self.pieces.clear()
+        return b"".join(packed)
 
     def __missing__(self, word: str) -> bytes:
         self[word] = ids = self.pack(" " + word)
@@ -211,7 +235,7 @@ class ByteCoder:
         @F.arrow_udf("binary")
         def decode(ids: pa.Array) -> pa.Array:
             pairs = _worker(shared.value, split).pairs
-            return pa.array((pairs.decode(np.frombuffer(i.as_py() or b"", "<u4").tolist()) for i in ids), pa.binary())
+            return pa.array((pairs.decode_packed(i.as_py() or b"") for i in ids), pa.binary())
 
         self._encode, self._decode = encode, decode
 
