@@ -8,7 +8,7 @@ null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from airstate.schema import SNAPSHOT_SCHEMA
@@ -24,8 +24,20 @@ STATUS_INVALID = "invalid_json"
 
 
 def parse_body(payload: Column) -> Column:
-    """VARIANT of a body, or null when it is not valid JSON."""
-    return F.try_parse_json(payload)
+    """VARIANT of a body, or null when it is not valid JSON as a whole.
+
+    The parser stops after the first value and would ignore text behind it.
+    The body is therefore read as the one element of an array in front of
+    another member, which is only reached if nothing else follows the body.
+    Of repeated keys the last counts, which is a setting of the session.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    framed = F.array(F.try_parse_json(F.concat(F.lit('{"body":['), payload, F.lit('],"complete":true}'))))
+    whole = F.filter(
+        framed,
+        lambda v: F.try_variant_get(v, "$.complete", "boolean") & F.variant_get(v, "$.body[1]", "variant").isNull(),
+    )
+    return F.get(F.transform(whole, lambda v: F.variant_get(v, "$.body[0]", "variant")), F.lit(0))
 
 
 def body_time(body: Column) -> Column:
@@ -33,6 +45,12 @@ def body_time(body: Column) -> Column:
     return F.try_variant_get(body, "$.time", _TIME_TYPE)
 
 
+def body_integer_time(body: Column) -> Column:
+    """``time`` only where it is a JSON integer, not text or a fraction."""
+    kind = F.schema_of_variant(F.variant_get(body, "$.time", "variant"))
+    return F.when(kind == "BIGINT", body_time(body))
+
+
 def body_states_field(body: Column) -> Column:
     """The raw ``states`` member: SQL null when the key is absent or the body
     is not an object, a VARIANT null when present but null."""

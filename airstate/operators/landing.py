@@ -12,7 +12,7 @@ from airstate.functions.payload import (
     STATUS_INVALID,
     STATUS_NO_STATES,
     STATUS_OK,
-    body_time,
+    body_integer_time,
     classify,
     has_key,
     parse_body,
@@ -129,7 +129,7 @@ def _good_with_time(payloads: DataFrame) -> DataFrame:
     status, n = classify(body)
     return payloads.select(
         "capture_id", "box_id", "landed_at", status.alias("status"), n.alias("n_states"),
-        epoch_to_timestamp(body_time(body)).alias("payload_time"),
+        epoch_to_timestamp(body_integer_time(body)).alias("payload_time"),
     )
 
 
@@ -177,7 +177,7 @@ def poll_gaps(
 def late_payload_report(payloads: DataFrame, margin_hours: int = 1) -> DataFrame:
     """Files whose payload hour differs from their landing folder hour."""
     body = parse_body(F.col("payload"))
-    t = body_time(body)
+    t = body_integer_time(body)
     p = payloads.select(
         "capture_id", "box_id", "landed_at", epoch_to_timestamp(t).alias("payload_time")
     ).where(F.col("payload_time").isNotNull())

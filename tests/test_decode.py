@@ -5,7 +5,7 @@ import json
 
 import pytest
 
-from airstate.functions.payload import parse_body
+from airstate.functions.payload import body_integer_time, parse_body
 from airstate.operators.decode import decode_payloads
 from airstate.operators.landing import classify_payloads
 
@@ -88,6 +88,13 @@ def test_bad_bodies_give_no_rows_and_are_classified(spark):
 
 
 def test_body_parse_is_null_for_invalid(spark):
-    df = spark.createDataFrame([("{",), ("{}",)], "payload string")
+    good = ["{}", "null", "5", ' [1] \n', '{"a":1,"a":2}']
+    bad = ["{", "", " ", "{} junk", "{}{}", "5,6", "{}]", None]
+    df = spark.createDataFrame([(b,) for b in good + bad], "payload string")
     got = [r[0] is None for r in df.select(parse_body(df.payload).alias("b")).collect()]
-    assert got == [True, False]
+    assert got == [False] * len(good) + [True] * len(bad)
+
+
+def test_only_integer_times_count_where_one_is_needed(spark):
+    df = spark.createDataFrame([('{"time":17}',), ('{"time":17.5}',), ('{"time":"17"}',), ("{}",)], "payload string")
+    assert [r[0] for r in df.select(body_integer_time(parse_body(df.payload))).collect()] == [17, None, None, None]
