@@ -42,29 +42,34 @@ def separation_conflicts(
     """Distinct pairs (a < b) closer than both separations in one snapshot.
 
     Each point keeps one home cell: latitude bands and altitude layers are
-    twice the separations, and a band's longitude cells are as wide as its
-    height measured at its pole-side edge.  Each point is also replicated
-    to every (band, cell, layer) that its search box (the separations
-    around it) overlaps, which is one to eight cells and usually one or
-    two.  An equi-join of home cells with search replicas on (snapshot,
-    band, cell, layer) meets every close pair exactly once per direction,
-    and the exact haversine and altitude tests decide.
+    twice the separations, and a band is cut into a whole number of
+    longitude cells at least as wide as its height at its pole-side edge, so
+    that the last cell borders on the first at 180 degrees and a band at a
+    pole is one cell.  Each point is also replicated to every (band, cell,
+    layer) that its search box (the separations around it) overlaps, usually
+    one or two.  An equi-join of home cells with search replicas on
+    (snapshot, band, cell, layer) meets every close pair exactly once per
+    direction, and the exact haversine and altitude tests decide.
     """
     pts = _airborne_points(states)
     dlat = horizontal_m / _M_PER_DEG
     band_h = 2 * dlat
     layer_h = 2 * vertical_m
 
-    def band_width(band):
+    def cells_in(band):
         edge = F.greatest(F.abs(band * band_h), F.abs((band + 1) * band_h))
-        return F.lit(band_h) / F.cos(F.radians(F.least(edge, F.lit(89.0))))
+        return F.greatest(F.lit(1), F.floor(360 / band_h * F.cos(F.radians(F.least(edge, F.lit(90.0))))))
+
+    def cell(lon, band):
+        return F.floor((lon + 180) * cells_in(band) / 360)
 
     lat, lon, alt = F.col("latitude"), F.col("longitude"), F.col("baro_altitude")
     home = pts.withColumns({"_band": F.floor(lat / band_h), "_layer": F.floor(alt / layer_h)}).withColumn(
-        "_cell", F.floor(lon / band_width(F.col("_band")))
+        "_cell", F.pmod(cell(lon, F.col("_band")), cells_in(F.col("_band")))
     )
-    # Longitude half-width of the search box at the box's pole-side latitude.
-    reach = F.lit(dlat) / F.cos(F.radians(F.least(F.abs(lat) + dlat, F.lit(89.0))))
+    # Longitude half-width of a circle around the point; one that holds a pole reaches all longitudes.
+    width = F.degrees(F.asin(F.lit(math.sin(math.radians(dlat))) / F.cos(F.radians(lat))))
+    reach = F.when(F.abs(lat) + dlat < 89.9999, width + 1e-6).otherwise(180.0)
     search = (
         pts.select(
             "fetch_time",
@@ -79,16 +84,22 @@ def separation_conflicts(
             "_layer",
             F.explode(F.sequence(F.floor((F.col("alt_b") - vertical_m) / layer_h), F.floor((F.col("alt_b") + vertical_m) / layer_h))),
         )
+        .withColumn("_cells", cells_in(F.col("_band")))
         .withColumn(
             "_cell",
             F.explode(
-                F.sequence(
-                    F.floor((F.col("lon_b") - F.col("_reach")) / band_width(F.col("_band"))),
-                    F.floor((F.col("lon_b") + F.col("_reach")) / band_width(F.col("_band"))),
+                F.array_distinct(
+                    F.transform(
+                        F.sequence(
+                            cell(F.col("lon_b") - F.col("_reach"), F.col("_band")),
+                            cell(F.col("lon_b") + F.col("_reach"), F.col("_band")),
+                        ),
+                        lambda c: F.pmod(c, F.col("_cells")),
+                    )
                 )
             ),
         )
-        .drop("_reach")
+        .drop("_reach", "_cells")
     )
     j = home.join(search, ["fetch_time", "_band", "_cell", "_layer"]).where(F.col("icao24") < F.col("icao24_b"))
     d = haversine_m(F.col("longitude"), F.col("latitude"), F.col("lon_b"), F.col("lat_b"))

@@ -57,6 +57,22 @@ def test_conflicts_match_all_pairs(spark):
     assert got == _brute(pts) and len(got) > 50
 
 
+def test_conflicts_across_the_date_line_and_at_the_poles(spark):
+    rnd = random.Random(3)
+    t, pts = dt.datetime(2026, 4, 5, 10, tzinfo=UTC), []
+    for i in range(500):
+        lon, lat = rnd.choice([
+            (rnd.choice([-180, 180]) + rnd.uniform(-0.3, 0.3), 45 + rnd.uniform(-0.2, 0.2)),
+            (rnd.uniform(-180, 180), rnd.choice([-1, 1]) * (90 - rnd.uniform(0, 0.3))),
+            (rnd.uniform(-180, 180), 89 + rnd.uniform(-0.2, 0.2)),
+        ])
+        pts.append((t, f"{i + 1:06x}", (lon + 180) % 360 - 180, lat, 3000.0, True))
+    got = {(r["icao24_a"], r["icao24_b"], round(r["distance_m"], 2)) for r in separation_conflicts(_df(spark, pts)).collect()}
+    want = {(a, b, round(d, 2)) for a, b, d in _brute(pts)}
+    assert {g[:2] for g in got} == {w[:2] for w in want} and len(want) > 500
+    assert any(abs(p[2] - q[2]) > 300 for p in pts for q in pts if (p[1], q[1]) in {g[:2] for g in got} and p[3] < 50)
+
+
 def test_groups_are_connected_components(spark):
     pts = _points(300, seed=9)
     conf = separation_conflicts(_df(spark, pts))
