@@ -4,7 +4,7 @@
     python -m airstate previous-hour --landing L --table T --logical-time 2026-04-05T12:15
     python -m airstate backfill --landing L --table T --start 2026-04-05T00 --end 2026-04-05T23
     python -m airstate stream --landing L --table T --checkpoint C
-    python -m airstate compact --table T --output T2
+    python -m airstate compact --table T --staging S
     python -m airstate publish --table T --zones Z
 
 Paths may be any file system Spark and pyarrow can reach.  Times are UTC.
@@ -46,9 +46,9 @@ def build_parser() -> argparse.ArgumentParser:
     a.add_argument("--table", required=True)
     a.add_argument("--checkpoint", required=True)
     a.add_argument("--max-files-per-trigger", type=int, default=50)
-    a = sub.add_parser("compact", help="rewrite a table with one file per hour")
+    a = sub.add_parser("compact", help="rewrite a table in place with one file per hour, by way of a new staging folder")
     a.add_argument("--table", required=True)
-    a.add_argument("--output", required=True)
+    a.add_argument("--staging", required=True)
     a = sub.add_parser("publish", help="register the table and the analysis views, print row counts")
     a.add_argument("--table", required=True)
     a.add_argument("--zones", required=True, help="Parquet zones table")
@@ -79,7 +79,7 @@ def run(args, spark) -> dict:
                                   max_files_per_trigger=args.max_files_per_trigger)
         return {"status": "caught up"}
     if args.command == "compact":
-        return {"n_rows": rewrite.compact_hours(spark, args.table, args.output)}
+        return {"n_rows": rewrite.compact_hours(spark, args.table, args.staging)}
     if args.command == "publish":
         out = views.publish_state_views(spark, args.table, spark.read.parquet(args.zones))
         return {r["view_name"]: r["n_rows"] for r in out.collect()}

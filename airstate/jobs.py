@@ -182,12 +182,15 @@ def dedupe_state_table(spark, d):
 
 
 def compact_state_hours(spark, d):
-    work = new_work_dir(spark, "compact_state_hours")
-    src, dst = f"{work}/fragmented", f"{work}/compacted"
-    # A fragmented copy: several small files per hour, as many appends leave it.
-    rewrite.write_fragmented(_states(spark, d), src)
-    rewrite.compact_hours(spark, src, dst)
-    return scan_state_table(spark, dst)
+    work, root = _table_copy(spark, d, "compact_state_hours")
+    rewrite.compact_hours(spark, root, f"{work}/compacted")
+    return scan_state_table(spark, root)
+
+
+def invalid_state_rows(spark, d):
+    work = new_work_dir(spark, "invalid_state_rows")
+    clean, rejected = rewrite.split_invalid(_states(spark, d), f"{work}/state", f"{work}/quarantine")
+    return rejected
 
 
 # --- trajectories -------------------------------------------------------------
@@ -273,6 +276,10 @@ def unknown_aircraft(spark, d):
     return registry.unknown_aircraft(_states(spark, d), _registry(spark, d))
 
 
+def registry_changes(spark, d):
+    return registry.registry_changes(_registry(spark, d))
+
+
 def registry_current(spark, d):
     out = new_work_dir(spark, "registry_current")
     registry.registry_current(_registry(spark, d)).repartition("icao24").write.parquet(out)
@@ -366,6 +373,13 @@ def previous_hour_load(spark, d, logical_time: dt.datetime = dt.datetime(2026, 4
     return scan_state_table(spark, root)
 
 
+def hour_folder_load(spark, d, hour: dt.datetime = dt.datetime(2026, 4, 5, 15, tzinfo=UTC)):
+    work, root = _table_copy(spark, d, "hour_folder_load")
+    write_landing(_landing(spark, d), f"{work}/landing")
+    loads.load_hour_folder(spark, f"{work}/landing", root, hour)
+    return scan_state_table(spark, root)
+
+
 BACKFILL_START = dt.datetime(2026, 4, 5, 0, tzinfo=UTC)
 BACKFILL_END = dt.datetime(2026, 4, 6, 23, tzinfo=UTC)
 
@@ -375,6 +389,13 @@ def backfill_hours(spark, d):
     return loads.backfill_hours(spark, _landing(spark, d), root, BACKFILL_START, BACKFILL_END)
 
 
+def landing_table_audit(spark, d):
+    _, root = _table_copy(spark, d, "landing_table_audit")
+    landing_files = _landing(spark, d)
+    loads.backfill_hours(spark, landing_files, root, BACKFILL_START, BACKFILL_END)
+    return quality.audit_hours(decode_payloads(landing_files), scan_state_table(spark, root))
+
+
 def incremental_hourly_aggregates(spark, d):
     work, root = _table_copy(spark, d, "incremental_hourly_aggregates")
     agg_root = f"{work}/hourly"

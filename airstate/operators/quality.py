@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airstate.functions.time import partition_columns
 from airstate.schema import PARTITION_COLUMNS as YMDH
 from airstate.schema import STATE_COLUMNS
 
@@ -74,3 +75,73 @@ def dedupe(states: DataFrame) -> DataFrame:
 DEDUPE_STATE_TABLE_SQL = "SELECT DISTINCT * FROM state_vectors"
 
 COMPACT_STATE_HOURS_SQL = "SELECT * FROM state_vectors"
+
+
+def with_problems(states: DataFrame) -> DataFrame:
+    """Add ``problems``: the names of the value rules a row breaks, in order.
+
+    A null breaks none but ``partition``, which wants the partition keys to be
+    the UTC calendar parts of ``fetch_time``; NaN is never within a range.
+    """
+    lat, lon, contact, fix = (F.col(c) for c in ("latitude", "longitude", "last_contact", "time_position"))
+    keys = partition_columns(F.col("fetch_time"))
+    other_hour = F.lit(False)
+    for name, value in keys.items():
+        other_hour = other_hour | ~F.col(name).eqNullSafe(value)
+    # One term at a time, since null OR false is null.
+    broken = {
+        "icao24": [~F.col("icao24").rlike(r"\A[0-9a-f]{6}\z")],
+        "partition": [other_hour],
+        "position": [~lat.between(-90, 90), ~lon.between(-180, 180), (lat == 0) & (lon == 0)],
+        "source": [~F.col("position_source").between(0, 3)],
+        "squawk": [~F.col("squawk").rlike(r"\A[0-7]{4}\z")],
+        "time": [fix > contact, fix > F.col("fetch_time"), contact > F.col("fetch_time")],
+        "track": [~F.col("true_track").between(0, 360)],
+        "velocity": [F.col("velocity") < 0, F.isnan("velocity")],
+    }
+    names = [F.when(F.greatest(*[F.coalesce(t, F.lit(False)) for t in [*terms, F.lit(False)]]), F.lit(name)) for name, terms in broken.items()]
+    return states.withColumn("problems", F.array_compact(F.array(*names)))
+
+
+INVALID_STATE_ROWS_SQL = """
+SELECT * FROM (
+  SELECT *, list_filter([
+    CASE WHEN NOT regexp_full_match(icao24, '[0-9a-f]{6}') THEN 'icao24' END,
+    CASE WHEN year IS DISTINCT FROM year(fetch_time) OR month IS DISTINCT FROM month(fetch_time)
+           OR day IS DISTINCT FROM day(fetch_time) OR hour IS DISTINCT FROM hour(fetch_time) THEN 'partition' END,
+    CASE WHEN latitude NOT BETWEEN -90 AND 90 OR longitude NOT BETWEEN -180 AND 180
+           OR (latitude = 0 AND longitude = 0) THEN 'position' END,
+    CASE WHEN position_source NOT BETWEEN 0 AND 3 THEN 'source' END,
+    CASE WHEN NOT regexp_full_match(squawk, '[0-7]{4}') THEN 'squawk' END,
+    CASE WHEN time_position > last_contact OR time_position > fetch_time OR last_contact > fetch_time THEN 'time' END,
+    CASE WHEN true_track NOT BETWEEN 0 AND 360 THEN 'track' END,
+    CASE WHEN velocity < 0 OR isnan(velocity) THEN 'velocity' END], lambda x: x IS NOT NULL) AS problems
+  FROM state_vectors)
+WHERE len(problems) > 0
+"""
+
+
+def audit_hours(landed: DataFrame, table: DataFrame) -> DataFrame:
+    """Per hour with ``landed`` rows, whether ``table`` holds exactly those.
+
+    Rows are equal when all columns are, nulls included, and repeats count.
+    Both sides are counted per distinct row in one aggregation, so no row is
+    joined with its repeats.
+    """
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    sides = landed.select(*STATE_COLUMNS, one.alias("_landed"), none.alias("_table")).unionByName(
+        table.select(*STATE_COLUMNS, none.alias("_landed"), one.alias("_table"))
+    )
+    rows = sides.groupBy(*STATE_COLUMNS).agg(F.sum("_landed").alias("_landed"), F.sum("_table").alias("_table"))
+    surplus = F.col("_landed") - F.col("_table")
+    return (
+        rows.groupBy(*YMDH)
+        .agg(
+            F.sum("_landed").alias("n_landed"),
+            F.sum("_table").alias("n_table"),
+            F.sum(F.greatest(surplus, none)).alias("n_missing"),
+            F.sum(F.greatest(-surplus, none)).alias("n_extra"),
+        )
+        .where("n_landed > 0")
+        .withColumn("is_complete", (F.col("n_missing") == 0) & (F.col("n_extra") == 0))
+    )

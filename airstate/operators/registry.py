@@ -166,3 +166,39 @@ TYPE_TRAFFIC_DAILY_SQL = _ENRICHED_SQL + """
 SELECT CAST(fetch_time AS DATE) AS day, type_code, count(DISTINCT addr) AS n_aircraft, count(*) AS n_rows FROM e
 WHERE fetch_time IS NOT NULL GROUP BY ALL
 """
+
+
+def registry_changes(registry: DataFrame) -> DataFrame:
+    """Dates on which an airframe's registration or operator changed.
+
+    Each attribute has its own history per address, one value per date.  An
+    unknown registration is left out; no operator means a private owner and
+    is a value.  Of several values on a date the smallest counts.
+    """
+    rows = registry.where("valid_from IS NOT NULL").select(
+        F.lower(F.trim("icao24")).alias("icao24"), F.col("valid_from").alias("changed_on"), "registration", "operator"
+    )
+    dated = rows.groupBy("icao24", "changed_on").agg(
+        F.min("registration").alias("registration"), F.min("operator").alias("operator")
+    )
+    values = dated.unpivot(["icao24", "changed_on"], ["registration", "operator"], "attribute", "new_value").where(
+        "attribute = 'operator' OR new_value IS NOT NULL"
+    )
+    history = Window.partitionBy("icao24", "attribute").orderBy("changed_on")
+    return (
+        values.withColumns({"old_value": F.lag("new_value").over(history), "_n": F.row_number().over(history)})
+        .where((F.col("_n") > 1) & ~F.col("old_value").eqNullSafe(F.col("new_value")))
+        .select("icao24", "attribute", "changed_on", "old_value", "new_value")
+    )
+
+
+REGISTRY_CHANGES_SQL = """
+WITH r AS (SELECT lower(trim(icao24, ' ')) AS icao24, valid_from, registration, operator FROM aircraft_registry
+           WHERE valid_from IS NOT NULL),
+v AS (SELECT icao24, 'registration' AS attribute, valid_from AS changed_on, min(registration) AS new_value
+      FROM r WHERE registration IS NOT NULL GROUP BY ALL
+      UNION ALL SELECT icao24, 'operator', valid_from, min(operator) FROM r GROUP BY ALL),
+h AS (SELECT *, lag(new_value) OVER w AS old_value, row_number() OVER w AS n FROM v
+      WINDOW w AS (PARTITION BY icao24, attribute ORDER BY changed_on))
+SELECT icao24, attribute, changed_on, old_value, new_value FROM h WHERE n > 1 AND old_value IS DISTINCT FROM new_value
+"""

@@ -6,73 +6,83 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airstate.operators.aircraft import newest_per_address
+from airstate.operators.quality import with_problems
 from airstate.schema import PARTITION_COLUMNS as YMDH
 from airstate.schema import STATE_COLUMNS
-from airstate.sources.state_table import clustered_by_hour, scan_state_table
+from airstate.sources.state_table import scan_state_table, write_partitioned
 
-# Salt buckets per hour for rewrites: an hour is spread over this many tasks
-# (and files) so one busy hour never lands in a single task.
-HOUR_SALT_BUCKETS = 4
-
-# Target upper size of one compacted file, in rows (about 128 MB of Parquet
-# at the state table's ~40 bytes per row).
+# Target upper size of one file, in rows (about 128 MB of Parquet at the
+# state table's ~40 bytes per row).
 MAX_ROWS_PER_FILE = 3_000_000
 
 
-def dedupe_table(states: DataFrame, root: str) -> None:
+def _in_pieces(states: DataFrame, max_rows: int) -> DataFrame:
+    """One shuffle that gives each hour a task of its own, and an hour of more
+    than ``max_rows`` rows as many as it needs.  Equal rows stay together."""
+    n = states.groupBy(*YMDH).agg(F.ceil(F.count(F.lit(1)) / max_rows).alias("_pieces")).where("_pieces > 1")
+    large = n.select(*[F.col(c).alias(f"_{c}") for c in YMDH], "_pieces")
+    same_hour = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in YMDH]
+    piece = F.coalesce(F.pmod(F.xxhash64(*[F.col(c) for c in STATE_COLUMNS]), F.col("_pieces")), F.lit(0))
+    placed = states.select(*STATE_COLUMNS).join(large, same_hour, "left").select(*STATE_COLUMNS, piece.alias("_piece"))
+    return placed.repartition(*YMDH, "_piece")
+
+
+def dedupe_table(states: DataFrame, root: str, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> None:
     """Write the distinct rows of ``states`` as a partitioned table.
 
-    Identical rows share the same salt (a hash of the whole row), so one
-    shuffle on (hour keys, salt) serves both the deduplication and the
-    partitioned write.
+    Identical rows share the same piece of their hour, so one shuffle serves
+    both the deduplication and the partitioned write.
     """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in STATE_COLUMNS]), F.lit(HOUR_SALT_BUCKETS))
     (
-        states.select(*STATE_COLUMNS)
-        .withColumn("_salt", salt)
-        .repartition(*YMDH, "_salt")
-        .dropDuplicates([*STATE_COLUMNS, "_salt"])
-        .drop("_salt")
+        _in_pieces(states, max_rows_per_file)
+        .dropDuplicates([*STATE_COLUMNS, "_piece"])
+        .drop("_piece")
         .write.mode("errorifexists")
         .partitionBy(*YMDH)
         .parquet(root)
     )
 
 
-def write_fragmented(states: DataFrame, root: str, pieces: int = 2) -> None:
-    """Write a table with several files per hour (a stand-in for a table
-    grown by many small appends)."""
+def compact_hours(spark: SparkSession, root: str, staging: str, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> int:
+    """Rewrite the table at ``root`` with one file per hour partition, more
+    only for an hour of more than ``max_rows_per_file`` rows.
+
+    The compacted table is first written to ``staging`` and compared with the
+    old one; only then does it replace the old files, hour by hour.  It stays
+    in ``staging``, so a failure while files are replaced loses nothing.
+    Returns the number of rows.
+    """
+    table = scan_state_table(spark, root)
+    _in_pieces(table, max_rows_per_file).drop("_piece").write.mode("errorifexists").partitionBy(*YMDH).parquet(staging)
+    compacted = scan_state_table(spark, staging)
+    before, after = _contents(table), _contents(compacted)
+    if before != after:
+        raise RuntimeError(f"compaction of {root} changed its rows: {before} -> {after}")
     (
-        states.select(*STATE_COLUMNS)
-        .repartition(pieces)
-        .write.mode("errorifexists")
+        _in_pieces(compacted, max_rows_per_file)
+        .drop("_piece")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*YMDH)
         .parquet(root)
     )
+    spark.catalog.refreshByPath(root)
+    return after[0]
 
 
-def compact_hours(spark: SparkSession, src: str, dst: str, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> int:
-    """Rewrite table ``src`` into ``dst`` with one file per hour partition
-    (more only when an hour exceeds the advisory partition size or
-    ``max_rows_per_file``).
+def _contents(table: DataFrame) -> tuple:
+    """Number of rows and a sum of row hashes, the same for equal rows in any order."""
+    row_hash = F.xxhash64(*[F.col(c) for c in STATE_COLUMNS]).cast("decimal(38,0)")
+    return tuple(table.agg(F.count(F.lit(1)), F.sum(row_hash)).first())
 
-    The new table is complete and verified (same row count) before it is
-    returned; switching readers from ``src`` to ``dst`` is then a single
-    pointer change, and ``src`` stays intact until then.
-    """
-    table = scan_state_table(spark, src)
-    (
-        clustered_by_hour(table)
-        .write.mode("errorifexists")
-        .option("maxRecordsPerFile", max_rows_per_file)
-        .partitionBy(*YMDH)
-        .parquet(dst)
-    )
-    n_src = table.count()
-    n_dst = scan_state_table(spark, dst).count()
-    if n_src != n_dst:
-        raise RuntimeError(f"compaction of {src} lost rows: {n_src} -> {n_dst}")
-    return n_dst
+
+def split_invalid(states: DataFrame, clean_root: str, quarantine_root: str) -> tuple[DataFrame, DataFrame]:
+    """Write rows that keep every value rule as a state table and the others,
+    with their ``problems``, to a quarantine; returns both, read back."""
+    spark, checked = states.sparkSession, with_problems(states)
+    write_partitioned(checked.where(F.size("problems") == 0), clean_root)
+    checked.where(F.size("problems") > 0).write.mode("errorifexists").parquet(quarantine_root)
+    return scan_state_table(spark, clean_root), spark.read.parquet(quarantine_root)
 
 
 def upsert_latest(spark: SparkSession, current: DataFrame, batch: DataFrame, root: str) -> DataFrame:

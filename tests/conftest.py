@@ -57,7 +57,9 @@ def _cell(v):
     if isinstance(v, float):
         return round(v, 6)
     if hasattr(v, "tolist"):
-        return str(v.tolist())
+        v = v.tolist()
+    if isinstance(v, list):
+        return str(v)
     return v
 
 

@@ -55,6 +55,9 @@ def test_registry_and_landing_match_sql(spark, scale):
     sv, reg = t["state_vectors"], t["aircraft_registry"]
     assert_same(registry.unknown_aircraft(sv, reg), con.execute(registry.UNKNOWN_AIRCRAFT_SQL).df())
     assert_same(registry.registry_current(reg), con.execute(registry.REGISTRY_CURRENT_SQL).df())
+    assert_same(registry.registry_changes(reg), con.execute(registry.REGISTRY_CHANGES_SQL).df())
+    invalid = quality.with_problems(sv).where("size(problems) > 0")
+    assert_same(invalid, con.execute(quality.INVALID_STATE_ROWS_SQL).df())
     assert_same(registry.enrich_with_registry(sv, reg), con.execute(registry.ENRICH_WITH_REGISTRY_SQL).df())
     assert_same(registry.operator_traffic_hourly(sv, reg), con.execute(registry.OPERATOR_TRAFFIC_HOURLY_SQL).df())
     assert_same(registry.type_traffic_daily(sv, reg), con.execute(registry.TYPE_TRAFFIC_DAILY_SQL).df())
