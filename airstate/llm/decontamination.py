@@ -1,8 +1,10 @@
 """Find benchmark items in training texts, also edited or paraphrased ones.
 
-Rare word n-grams of the items are seeds.  Where a text holds one, the words
+Word n-grams of the items are seeds.  Where a text holds one, the words
 around it are aligned with the item by the Smith-Waterman method, so that
 changed, left out and added words lower the score instead of hiding the copy.
+Seeds count however many texts hold them: a passage may be frequent because
+it is copied often.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airstate.llm.bit_maps import bit_map, marked
@@ -20,10 +22,6 @@ from airstate.sources.workspace import new_work_dir
 
 #: Words of a seed.  Items of fewer words are too short to be told from common phrases, and match nothing.
 SEED_WORDS = 4
-#: A seed is rare if at most this share of texts holds it, or if its neighbours
-#: in the item are nearly as frequent: then not the phrase is common but the copy.
-RARE_SHARE = 1e-3
-COMMON_PHRASE = 5
 #: Points of an alignment for an equal word, and against a different, missing or added one.
 EQUAL, AGAINST = 2, 1
 #: Share of an item's highest possible points from which on a text contains it.
@@ -68,29 +66,6 @@ def _hits(texts: pa.Array, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
     return words, first, at, grams[at]
 
 
-def _rare_seeds(docs: DataFrame, text_col: str, seeds: DataFrame) -> DataFrame:
-    """The seeds that are rare in ``docs``, by item."""
-    bits = docs.sparkSession.sparkContext.broadcast(bit_map(seeds, "seed"))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, n = {}, 0
-        for batch in batches:
-            n += len(batch)
-            for _, texts in slices(batch, 0):
-                _, first, at, grams = _hits(texts, bits.value)
-                for gram in np.unique(np.stack((np.searchsorted(first, at, side="right"), grams)), axis=1)[1].tolist():
-                    found[gram] = found.get(gram, 0) + 1
-        yield pa.record_batch({"seed": pa.array([None, *found], pa.int64()), "texts": pa.array([n, *found.values()], pa.int64())})
-
-    counts = docs.select(text_col).mapInArrow(count, "seed long, texts long").groupBy("seed").agg(F.sum("texts").alias("texts")).checkpoint()
-    total = (counts.where("seed IS NULL").first() or {"texts": 0})["texts"]
-    around = Window.partitionBy("item").orderBy("place").rowsBetween(-SEED_WORDS, SEED_WORDS)
-    held = seeds.join(counts, "seed", "left").withColumn("texts", F.coalesce("texts", F.lit(0)))
-    held = held.withColumn("usual", F.min("texts").over(around))
-    rare = (F.col("texts") <= max(1, total * RARE_SHARE)) | (F.col("texts") <= COMMON_PHRASE * F.col("usual"))
-    return held.where(rare).select("seed", "item").distinct()
-
-
 def benchmark_matches(
     docs: DataFrame, items: DataFrame, id_col: str = "doc_id", item_col: str = "item_id", text_col: str = "text", least: float = LEAST_SCORE
 ) -> DataFrame:
@@ -106,19 +81,18 @@ def benchmark_matches(
     work = new_work_dir(spark, "decontamination")
     _items(items, item_col, text_col).write.parquet(f"{work}/items")
     known = spark.read.parquet(f"{work}/items")
-    seeds = known.select("item", F.posexplode("seeds").alias("place", "seed"))
-    _rare_seeds(docs, text_col, seeds).write.parquet(f"{work}/seeds")
-    rare = spark.read.parquet(f"{work}/seeds")
+    seeds = known.select("item", F.explode("seeds").alias("seed")).distinct()
     reach = known.agg(F.max(F.size("item_words"))).first()[0] or 0
-    bits = spark.sparkContext.broadcast(bit_map(rare, "seed"))
+    bits = spark.sparkContext.broadcast(bit_map(seeds, "seed"))
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Runs of seeds, with as many words on either side as the longest item has."""
+        """Runs of seeds, with as many words on either side as the longest item has.
+        Where these would overlap, the run goes on, so no word is handed on twice."""
         for batch in batches:
             for rows, texts in slices(batch):
                 words, first, at, grams = _hits(texts, bits.value)
                 text = np.searchsorted(first, at, side="right") - 1
-                new = np.flatnonzero(np.concatenate(([True], (np.diff(at) > SEED_WORDS) | (np.diff(text) > 0)))) if len(at) else []
+                new = np.flatnonzero(np.concatenate(([True], (np.diff(at) > SEED_WORDS + 2 * reach) | (np.diff(text) > 0)))) if len(at) else []
                 runs = [(at[a], at[b - 1], text[a], grams[a:b]) for a, b in zip(new, [*new[1:], len(at)])]
                 begins = [max(first[t], low - reach) for low, _, t, _ in runs]
                 yield pa.record_batch({
@@ -130,8 +104,9 @@ def benchmark_matches(
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = zip(batch.column(3), batch.column(4))
-            found = [(len(i.values), *align(i.values.to_numpy(), w.values.to_numpy())) for i, w in pairs]
+            pairs = [(i.values.to_numpy(), w.values.to_numpy()) for i, w in zip(batch.column(3), batch.column(4))]
+            # An alignment has no more equal words than the item shares with the text, which common phrases alone seldom make enough.
+            found = [(len(i), *(align(i, w) if np.isin(i, w).mean() >= least else (0, 0))) for i, w in pairs]
             ends = np.array([e for *_, e in found], np.int64) + batch.column(2).to_numpy()
             yield pa.record_batch({"doc": batch.column(0), "item": batch.column(1), "score": pa.array([p / (EQUAL * n) for n, p, _ in found], pa.float64()), "end_word": pa.array(ends)})
 
@@ -139,7 +114,7 @@ def benchmark_matches(
     found = docs.select(id_col, text_col).mapInArrow(passages, f"doc {kinds[0]}, before long, seeds array<long>, words array<long>")
     found.withColumn("passage", F.monotonically_increasing_id()).write.parquet(f"{work}/passages")
     found = spark.read.parquet(f"{work}/passages")
-    pairs = found.select("passage", F.explode("seeds").alias("seed")).join(rare, "seed").select("passage", "item").distinct()
+    pairs = found.select("passage", F.explode("seeds").alias("seed")).join(seeds, "seed").select("passage", "item").distinct()
     aligned = (
         pairs.join(found, "passage").join(known, pairs["item"].eqNullSafe(known["item"]))
         .select("doc", pairs["item"], "before", "item_words", "words")

@@ -50,3 +50,12 @@ def test_edited_copies_are_found_and_clean_texts_are_not(spark):
     assert {r.doc_id for r in left.collect()} == {d for d, _ in docs} - {d for d, _ in want}
     assert benchmark_matches(table.limit(0), bench).count() == 0
     assert benchmark_matches(table, bench.limit(0)).count() == 0
+
+
+def test_an_edited_copy_is_found_however_many_texts_hold_it(spark):
+    item = [f"q{i}" for i in range(15)]
+    copy = " ".join(item[:7] + ["changed"] + item[8:])  # made-up leak, the same in every fifth text
+    docs = spark.createDataFrame([(d, f"w{d} of the {copy if d % 5 == 0 else 'rest'} and w{d + 1}") for d in range(100)], "doc_id long, text string")
+    got = benchmark_matches(docs, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
+    assert sorted(r.doc_id for r in got) == list(range(0, 100, 5))
+    assert {(r.score, r.end_word) for r in got} == {(27 / 30, 18)}
