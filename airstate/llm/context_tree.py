@@ -4,7 +4,9 @@ A byte is eight binary choices.  Each choice has a Krichevsky-Trofimov
 estimate in the context of the 0 to ``DEPTH`` bytes before, and context-tree
 weighting mixes the estimates of all depths by how well each has coded the
 training texts.  Contexts without training data leave the choice to shorter
-ones.  As estimates only need counts, the model is fitted by aggregation.
+ones.  As estimates only need counts, the model is fitted by aggregation: the
+evidence is summed from each depth to the one above, keyed by context, and the
+mixed probabilities are handed down again.
 
 Texts are dealt into blocks.  A block asks for the counts or probabilities of
 its own distinct words and byte sequences only, so no worker ever needs the
@@ -13,8 +15,9 @@ whole model, which grows with the corpus.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from math import ceil
+import zlib
+from collections.abc import Callable, Iterator
+from math import ceil, log, pi
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +27,8 @@ from pyspark.sql import functions as F
 from airstate.llm.text_hashing import mix, slices, utf8, word_hashes
 from airstate.sources.workspace import new_work_dir
 
-DEPTH = 3
+#: Bytes of context.  A packed sequence has room for 6 and the byte behind them.
+DEPTH = 5
 BLOCK_BYTES = 12 << 20
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -32,15 +36,11 @@ _END = 255  # no byte of UTF-8
 _WORDS, _BYTES = 0, 1
 
 
-def log_gamma(x: np.ndarray) -> np.ndarray:
+def log_gamma(x: Column) -> Column:
     """Stirling's series, after moving small arguments up."""
     y = x + 7
-    shift = np.log(x * (x + 1) * (x + 2) * (x + 3) * (x + 4) * (x + 5) * (x + 6))
-    return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) + 1 / (1260 * y**5) - shift
-
-
-def _log_evidence(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1) - np.log(np.pi)
+    shift = F.log(x * (x + 1) * (x + 2) * (x + 3) * (x + 4) * (x + 5) * (x + 6))
+    return (y - 0.5) * F.log(y) - y + 0.5 * log(2 * pi) + 1 / (12 * y) - 1 / (360 * y * y * y) + 1 / (1260 * y * y * y * y * y) - shift
 
 
 def _choices(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -49,36 +49,6 @@ def _choices(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (1 << at) | (last >> (8 - at)), last >> (7 - at) & 1
 
 
-def subtree(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, tuple[np.ndarray, ...]]:
-    """Weight the contexts of depth 1 and more.
-
-    Takes distinct byte sequences (context and next byte, packed) that share
-    the byte before the last.  Gives the probability of each choice of each
-    last byte, whether the context has training data for it, and per choice
-    made at depth 1 its counts of 0 and 1 and the logarithm of its weighted evidence.
-    """
-    choice, fell = _choices(keys)
-    n = np.repeat(counts, 8)
-    chance = known = below = None
-    for depth in range(DEPTH, 0, -1):
-        node = ((keys >> 8 & (1 << 8 * depth) - 1)[:, None] << 8 | choice).ravel()
-        nodes, at = np.unique(node, return_inverse=True)
-        ones = np.bincount(at, n * fell.ravel(), len(nodes))
-        zeros = np.bincount(at, n, len(nodes)) - ones
-        evidence = _log_evidence(zeros, ones)
-        estimate = (np.where(fell.ravel(), ones[at], zeros[at]) + 0.5) / (zeros + ones + 1)[at]
-        if depth == DEPTH:
-            weighted, chance = evidence, estimate
-        else:
-            parent = np.searchsorted(nodes, below[0] & (1 << 8 * depth + 8) - 1)
-            deeper = np.bincount(parent, below[1], len(nodes))
-            weighted = np.logaddexp(evidence, deeper) - np.log(2)
-            stop = 1 / (1 + np.exp(np.clip(deeper - evidence, -700, 700)))[at]
-            chance = np.where(known, stop * estimate + (1 - stop) * chance, estimate)
-        known, below = (zeros + ones > 0)[at], (nodes, weighted)
-    return chance.reshape(-1, 8), known.reshape(-1, 8), (nodes & 255, zeros, ones, weighted)
-
-
 def _sequences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Every byte of the lower-cased texts and an end after each, packed behind
     its context, and each text's first entry (one entry more than texts)."""
@@ -103,6 +73,16 @@ def _merge(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray
     return own, np.bincount(at, np.concatenate(counts), len(own)).astype(np.int64)
 
 
+def _pack(numbers: np.ndarray) -> bytes:
+    """Numbers of 8 bytes, compressed: first all their lowest bytes, then all the next."""
+    return zlib.compress(np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 8).T), 1)
+
+
+def _read(packed: pa.BinaryScalar, kind: type = np.int64) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(packed.as_buffer()), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
 def _part(keys: np.ndarray, parts: int) -> np.ndarray:
     return (mix(keys.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
 
@@ -125,26 +105,26 @@ def _requests(blocks: DataFrame, parts: int) -> DataFrame:
                     counts[kind].append(n)
         for kind in (_WORDS, _BYTES):
             own, n = _merge(keys[kind], counts[kind])
-            part = _part(own, parts)
+            part = _part(own >> 8 if kind == _BYTES else own, parts)  # sequences with one context stay together
             chosen = [(p, part == p) for p in np.unique(part).tolist()]
             yield pa.record_batch({
                 "block": pa.array([key[0].as_py()] * len(chosen), pa.int64()), "kind": pa.array([kind] * len(chosen), pa.int32()),
-                "part": pa.array([p for p, _ in chosen], pa.int64()), "keys": pa.array([own[c].tobytes() for _, c in chosen], pa.binary()),
-                "counts": pa.array([n[c].astype(np.int32).tobytes() for _, c in chosen], pa.binary()),
+                "part": pa.array([p for p, _ in chosen], pa.int64()), "keys": pa.array([_pack(own[c]) for _, c in chosen], pa.binary()),
+                "counts": pa.array([_pack(n[c]) for _, c in chosen], pa.binary()),
             })
 
     return blocks.groupBy("block").applyInArrow(count, _REQUEST)
 
 
 def _unpack(table: pa.Table) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    return ([np.frombuffer(k.as_py(), np.int64) for k in table.column("keys")], [np.frombuffer(c.as_py(), np.int32) for c in table.column("counts")])
+    return [_read(k) for k in table.column("keys")], [_read(c) for c in table.column("counts")]
 
 
 _ANSWER = "block long, kind int, part long, keys binary, values binary"
 
 
 def _answer(asked: pa.Table, keys: np.ndarray, values: np.ndarray) -> pa.Table:
-    own = [values[np.searchsorted(keys, np.frombuffer(k.as_py(), np.int64))].astype(np.float64).tobytes() for k in asked.column("keys")]
+    own = [_pack(values[np.searchsorted(keys, _read(k))].astype(np.float64)) for k in asked.column("keys")]
     return asked.select(["block", "kind", "part", "keys"]).append_column("values", pa.array(own, pa.binary()))
 
 
@@ -152,35 +132,44 @@ def _word_counts(asked: pa.Table) -> pa.Table:
     return _answer(asked, *_merge(*_unpack(asked)))
 
 
-def _byte_counts(asked: pa.Table) -> pa.Table:
+def _byte_choices(asked: pa.Table) -> pa.Table:
+    """How often each choice fell to 0 and 1 in each context of full depth (``node``: context and choice, packed)."""
     keys, counts = _merge(*_unpack(asked))
-    return pa.table({"key": keys, "n": counts})
-
-
-def _byte_chances(counts: DataFrame) -> DataFrame:
-    """log10 of the probability of each sequence's last byte after its context."""
-
-    def evidence(table: pa.Table) -> pa.Table:
-        choice, zeros, ones, weighted = subtree(table.column("key").to_numpy(), table.column("n").to_numpy())[2]
-        return pa.table({"choice": choice, "zeros": zeros, "ones": ones, "weighted": weighted})
-
-    before = F.shiftright("key", 8).bitwiseAND(F.lit(255))
-    root = np.zeros((3, 256))  # at most 256 rows of 255 choices come together here
-    found = counts.groupBy(before.alias("before")).applyInArrow(evidence, "choice long, zeros double, ones double, weighted double")
-    for row in found.groupBy("choice").agg(F.sum("zeros"), F.sum("ones"), F.sum("weighted")).collect():
-        root[:, row[0]] = row[1:]
-    zeros, ones, deeper = root
-    stop = 1 / (1 + np.exp(np.clip(deeper - _log_evidence(zeros, ones), -700, 700)))
+    choice, fell = _choices(keys)
+    nodes, at = np.unique((keys >> 8 << 8)[:, None] | choice, return_inverse=True)
+    n = np.repeat(counts, 8)
+    ones = np.bincount(at.ravel(), n * fell.ravel(), len(nodes)).astype(np.int64)
+    zeros = np.bincount(at.ravel(), n, len(nodes)).astype(np.int64) - ones
+    return pa.table({"part": np.full(len(nodes), asked.column("part")[0].as_py()), "node": nodes, "zeros": zeros, "ones": ones})
 
-    def chances(table: pa.Table) -> pa.Table:
-        keys = table.column("key").to_numpy()
-        chance, known, _ = subtree(keys, table.column("n").to_numpy())
-        choice, fell = _choices(keys)
-        estimate = (np.where(fell, ones[choice], zeros[choice]) + 0.5) / (zeros + ones + 1)[choice]
-        chance = np.where(known, stop[choice] * estimate + (1 - stop[choice]) * chance, estimate)
-        return pa.table({"key": keys, "chance": np.log10(chance).sum(axis=1)})
 
-    return counts.groupBy(before.alias("before")).applyInArrow(chances, "key long, chance double")
+def _chances(deepest: DataFrame, keep: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """The probability that a choice falls to 1 (``one``), for each node of full depth."""
+    zeros, ones = F.col("zeros"), F.col("ones")
+    evidence = log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1.0) - log(pi)
+    above = lambda depth: F.col("node").bitwiseAND(F.lit((1 << 8 * depth) - 1))  # the same choice, in a context of one byte less
+    levels, below = [], deepest.withColumn("weighted", evidence)
+    for depth in range(DEPTH, 0, -1):
+        sums = below.groupBy(above(depth).alias("node")).agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("weighted").alias("deeper"))
+        more = F.col("deeper") - F.col("own")
+        weighted = F.greatest("own", "deeper") + F.log1p(F.exp(-F.abs(more))) - log(2)
+        below = keep(sums.withColumn("own", evidence).select("node", "zeros", "ones", weighted.alias("weighted"), (1 / (1 + F.exp(more))).alias("stop")), f"depth-{depth - 1}")
+        levels.append(below)
+
+    # ``sure`` is what the contexts so far add to the probability, ``rest`` the weight left to longer ones.
+    estimate, known = (ones + 0.5) / (zeros + ones + 1), zeros + ones > 0
+    chances = levels.pop().select("node", estimate.alias("one"), (F.col("stop") * estimate).alias("sure"), (1 - F.col("stop")).alias("rest"))
+    for depth in range(1, DEPTH + 1):
+        upper = chances.select(F.col("node").alias("upper"), F.col("one").alias("upper_one"), F.col("sure").alias("upper_sure"), F.col("rest").alias("upper_rest"))
+        level = levels.pop() if levels else deepest.withColumn("stop", F.lit(1.0))
+        own = F.col("upper_rest") * estimate
+        chances = level.join(upper, above(depth) == F.col("upper")).select(
+            *(["part"] if depth == DEPTH else []), "node",
+            F.when(known, F.col("upper_sure") + own).otherwise(F.col("upper_one")).alias("one"),
+            F.when(known, F.col("upper_sure") + own * F.col("stop")).otherwise(F.col("upper_one")).alias("sure"),
+            F.when(known, F.col("upper_rest") * (1 - F.col("stop"))).otherwise(0.0).alias("rest"),
+        )
+    return chances.select("part", "node", "one")
 
 
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -212,7 +201,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
 
     def vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch({"n": pa.array([int(np.frombuffer(c.as_py(), np.int32).sum()) for c in batch.column(0)], pa.int64())})
+            yield pa.record_batch({"n": pa.array([int(_read(c).sum()) for c in batch.column(0)], pa.int64())})
 
     def distinct(table: pa.Table) -> pa.Table:
         return pa.table({"known": [int((_merge(*_unpack(table))[1] > 0).sum())]})
@@ -223,19 +212,17 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     room = total + known_words + (learned > 0) + 1
 
     asked_bytes = asked.where(F.col("kind") == _BYTES)
-    counts = keep(asked_bytes.groupBy("part").applyInArrow(_byte_counts, "key long, n long"), "byte-counts")
-    chances = keep(_byte_chances(counts), "byte-chances")
+    choices = keep(asked_bytes.groupBy("part").applyInArrow(_byte_choices, "part long, node long, zeros long, ones long"), "byte-choices")
+    model = keep(_chances(choices, keep), "byte-chances")
 
     def look_up(asked: pa.Table, model: pa.Table) -> pa.Table:
-        keys, values = model.column("key").to_numpy(), model.column("chance").to_numpy()
-        order = np.argsort(keys)
-        return _answer(asked, keys[order], values[order])
-
-    def part_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.append_column("part", pa.array(_part(batch.column(0).to_numpy(), parts)))
+        order = np.argsort(nodes := model.column("node").to_numpy())
+        nodes, one = nodes[order], model.column("one").to_numpy()[order]
+        keys = _merge(*_unpack(asked))[0]
+        choice, fell = _choices(keys)
+        chance = one[np.searchsorted(nodes, (keys >> 8 << 8)[:, None] | choice)]
+        return _answer(asked, keys, np.log10(np.where(fell, chance, 1 - chance)).sum(axis=1))
 
-    model = chances.mapInArrow(part_of, "key long, chance double, part long")
     answers = asked_bytes.groupBy("part").cogroup(model.groupBy("part")).applyInArrow(look_up, _ANSWER)
     answers = words.unionByName(keep(answers, "byte-answers"))
 
@@ -243,8 +230,8 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
         tables = []
         for kind in (_WORDS, _BYTES):
             own = answers.filter(pa.compute.equal(answers.column("kind"), kind))
-            keys = np.concatenate([np.frombuffer(k.as_py(), np.int64) for k in own.column("keys")] or [np.zeros(0, np.int64)])
-            values = np.concatenate([np.frombuffer(v.as_py(), np.float64) for v in own.column("values")] or [np.zeros(0)])
+            keys = np.concatenate([_read(k) for k in own.column("keys")] or [np.zeros(0, np.int64)])
+            values = np.concatenate([_read(v, np.float64) for v in own.column("values")] or [np.zeros(0)])
             order = np.argsort(keys)
             tables.append((keys[order], values[order]))
         out = []

@@ -73,3 +73,11 @@ def test_without_rows_or_training(spark):
     assert ct.score_texts(docs.limit(0), F.lit(False)).count() == 0
     row = ct.score_texts(docs, F.lit(True)).first()
     assert (row.n_known, row.train_tokens, row.base_score) == (0, 0, 0) and math.isclose(row.code_length, 8)
+
+
+def test_bytes_five_places_back_count(spark):
+    rnd = random.Random(4)
+    texts = ["".join(rnd.choice(["1aaaa1", "2aaaa2"]) for _ in range(50)) for _ in range(40)]  # only each second digit can be foretold
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    lengths = [r.code_length for r in ct.score_texts(docs, F.col("doc_id") >= 30).collect() if r.held_out]
+    assert len(lengths) == 10 and max(lengths) < 1.4 / 6  # bits per byte; 1 / 6 at best
