@@ -3,9 +3,8 @@
 If two sets are similar enough, then in any order of all shingles the leading
 part of one (its prefix) shares a shingle with that of the other.  Candidates
 come from an order by frequency, rarest first, in which common passages come
-last; they must also share a prefix shingle in the ascending and in the
-descending order of the shingles' hashes before their sets are compared.
-Short outlines of the sets rule out most candidates earlier still.
+last.  Short outlines of the sets rule out most of them before whole sets are
+fetched and compared.
 
 Documents with equal sets form one class.  Only links between classes matter
 for groups, so classes that share a prefix shingle are first compared with
