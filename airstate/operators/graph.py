@@ -18,6 +18,7 @@ def connected_components(edges: DataFrame, group: list[str]) -> DataFrame:
     lost executor costs one round at most.
     Returns (group..., node, label); an edge from a node to itself labels it.
     """
+    edges = edges.checkpoint()  # read twice below
     nodes = edges.select(*group, F.explode(F.array("src", "dst")).alias("node")).distinct()
     links = (
         edges.where("src <> dst")
