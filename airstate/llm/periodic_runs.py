@@ -6,8 +6,8 @@ doubles the one before.  A run of the periods of a scale covers one of the
 marks that stand one scale apart, together with the word one period later, so
 only stretches around marks need a look.
 
-1. Each text is cut into overlapping tiles per scale.  Marks at which no four
-   words recur within the scale can't lie in a run and give no tile.
+1. Each text is cut into overlapping tiles per scale.  Marks around which too
+   few words recur within the scale can't lie in a run and give no tile.
 2. Tiles are dealt over the cluster and solved on their own: Z-functions from
    each mark, forward and backward, tell for all periods of the scale at once
    how far words agree.
@@ -33,6 +33,8 @@ from airstate.sources.workspace import new_work_dir
 LEAST_LENGTH = 12
 #: Words of a text whose marks share a tile, unless the scale asks for more.
 TILE_WORDS = 1 << 15
+#: Bytes of tiles that a task solves, at four bytes a word.
+TASK_BYTES = 4 << 20
 _SMALLEST = 8  # periods below this form the first scale
 _TILES = "array<struct<low:int,at:long,words:binary>>"
 
@@ -52,7 +54,7 @@ def _scales(n: int) -> Iterator[tuple[int, int, int]]:
 
 def _fours(words: np.ndarray) -> np.ndarray:
     """A number for the four words from each place on, followed by zeros."""
-    fours, mixed = np.zeros(2 * len(words) + _SMALLEST, np.uint64), words.astype(np.uint64) + np.uint64(1)
+    fours, mixed = np.zeros(3 * len(words) + 2 * _SMALLEST, np.uint64), words.astype(np.uint64) + np.uint64(1)
     last = max(0, len(words) - 3)
     for k in range(4):
         fours[:last] = fours[:last] * np.uint64(0x9E3779B97F4A7C15) + mixed[k : last + k]
@@ -60,11 +62,22 @@ def _fours(words: np.ndarray) -> np.ndarray:
 
 
 def _marks(n: int, fours: np.ndarray, low: int, high: int, step: int) -> np.ndarray:
-    """Marks from which four words, or the four that end there, recur within the scale's periods."""
-    marks = np.arange(0, n - low, step)
-    later, back = np.lib.stride_tricks.sliding_window_view(fours, high - low), np.maximum(marks - 3, 0)
-    recurs = (later[marks + low] == fours[marks, None]).any(axis=1) & (marks < n - 3)
-    return marks[recurs | (later[back + low] == fours[back, None]).any(axis=1)]
+    """Marks that may lie in a run: of its words at least half a scale ahead of
+    the mark, or half a scale before it, recur after a period.  Four words at
+    either end of that stretch are looked at."""
+    k, half = len(range(0, n - low, step)), low // 2
+
+    def recur(*places: int) -> np.ndarray:
+        if low < _SMALLEST:
+            at = places[0]
+            return np.logical_or.reduce([fours[at + p : at + p + k * step : step] == fours[at : at + k * step : step] for p in range(low, high)])
+        same = [fours[at + low : at + low + k * step].reshape(k, step) == fours[at : at + k * step : step, None] for at in places]
+        return np.logical_and(*same).any(axis=1)
+
+    found = recur(0, half - 4)
+    found[max(0, -(-(n - 3) // step)) :] = False  # fewer than four words are left
+    found[1:] |= recur(step - 3, step - half)[: k - 1]
+    return np.flatnonzero(found) * step
 
 
 def tiles(words: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
@@ -75,6 +88,9 @@ def tiles(words: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
     if len(words) < LEAST_LENGTH:
         return
     fours = _fours(words)
+    known = np.sort(fours[: len(words) - 3])
+    if not (known[1:] == known[:-1]).any():
+        return
     for low, high, step in _scales(len(words)):
         marks = _marks(len(words), fours, low, high, step)
         block = marks // max(TILE_WORDS, 4 * high)
@@ -208,7 +224,9 @@ def collapse_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     # Written rows keep their number, also if a lost task runs again.
     _cut(docs, id_col, text_col, True).withColumn("row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(f"{work}/texts")
     texts = spark.read.parquet(f"{work}/texts")
-    dealt = texts.select("row", F.explode("tiles").alias("tile")).select("row", "tile.*").repartition("row", "low", "at")
+    cut = texts.select("row", F.explode("tiles").alias("tile")).select("row", "tile.*")
+    tasks = 1 + (cut.agg(F.sum(F.length("words"))).first()[0] or 0) // TASK_BYTES
+    dealt = cut.repartition(tasks, "row", "low", "at")
     runs = _stitch(dealt.mapInArrow(_solve, "row long, period long, begin long, finish long"))
     in_order = F.array_sort(F.collect_list(F.struct("start", "period", "length")))
     per_text = runs.groupBy("row").agg(F.transform(in_order, lambda r: F.struct(r["start"], r["length"], r["period"])).cast(runs_type).alias("runs"))
