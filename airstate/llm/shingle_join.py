@@ -1,17 +1,20 @@
 """Similarity join of documents on the Jaccard index of their word shingles.
 
 If two sets are similar enough, then in any order of all shingles the leading
-part of one (its prefix) shares a shingle with that of the other.  Candidates
-come from an order by frequency, rarest first, in which common passages come
-last.  Short outlines of the sets rule out most of them before whole sets are
-fetched and compared.
-
-Documents with equal sets form one class.  Only links between classes matter
-for groups, so classes that share a prefix shingle are first compared with
-one of them, the pivot, which settles groups of near copies in linear time.
-What can still link two groups is compared pair by pair; the distances to the
-pivot rule out most (the Jaccard distance obeys the triangle inequality).
-No link is lost: shingles are 64-bit hashes, and all filters are exact.
+part of one (its prefix) shares a shingle with that of the other.  Several
+orders are used:
+
+1. Four orders by hash, each beginning elsewhere.  Sets with the same first
+   shingle are compared with one of them.  This joins nearly all groups of near
+   copies, at a cost in proportion to the number of sets.
+2. An order by frequency, rarest first, finds all pairs that may still link two
+   groups.  A shingle's place in both sets bounds what they can share from there
+   on, so sets that merely hold the same common passage make no pair.
+3. These pairs must also share enough of their prefixes under two orders by
+   hash, from below and from above, before whole sets are fetched and compared.
+
+Documents with equal sets form one class and are compared once.  No link is
+lost: shingles are 64-bit hashes, and all filters are exact.
 """
 
 from __future__ import annotations
@@ -33,8 +36,8 @@ from airstate.sources.workspace import new_work_dir
 #: right results; more cells give sharper ones, and so fewer candidates.
 CELLS = 1 << 22
 _PARTS = 32
-#: Times that another pivot is drawn for classes that the first did not settle.
-MORE_PIVOTS = 3
+#: Where the orders by hash begin.
+_BEGINNINGS = np.arange(4, dtype=np.uint64) << np.uint64(62)
 
 
 def _cells(tokens: np.ndarray) -> np.ndarray:
@@ -86,17 +89,23 @@ def _prefix(size: int, percent: int) -> int:
     return size - -(-size * percent // 100) + 1
 
 
-def _outline(tokens: np.ndarray) -> bytes:
-    """How many shingles fall into each of a number of cells that suits the set's size."""
-    cells = max(64, (1 << len(tokens).bit_length()) >> 2)
-    return np.bincount((tokens & np.uint64(cells - 1)).astype(np.int64), minlength=cells).astype(np.uint8).tobytes()
+def _index_prefix(size: int, percent: int) -> int:
+    """Length of the leading part of at least one of two similar sets in which they must meet."""
+    return size - -(-size * 2 * percent // (100 + percent)) + 1
 
 
-def _most_in_common(left: bytes, right: bytes) -> int:
-    """The intersection of two sets with these outlines has no more shingles than this."""
-    a, b = np.frombuffer(left, np.uint8), np.frombuffer(right, np.uint8)
-    cells = min(len(a), len(b))
-    return int(np.minimum(a.reshape(-1, cells).sum(axis=0), b.reshape(-1, cells).sum(axis=0)).sum())
+def _most_in_common(a: np.ndarray, b: np.ndarray, size_a: int, size_b: int, percent: int) -> int:
+    """Two sets share no more shingles than this, by the prefixes (smallest and
+    largest hashes) of both; nothing if either order has none in common."""
+    ends, most, seen_a, seen_b = (_prefix(size_a, percent), _prefix(size_b, percent)), 0, 0, 0
+    for x, y in ((a[: ends[0]], b[: ends[1]]), (~a[-ends[0] :][::-1], ~b[-ends[1] :][::-1])):
+        last = min(x[-1], y[-1])  # both prefixes hold all of their set up to here
+        x, y = x[: np.searchsorted(x, last, side="right")], y[: np.searchsorted(y, last, side="right")]
+        shared = np.intersect1d(x, y, assume_unique=True).size
+        if not shared:
+            return 0
+        most, seen_a, seen_b = most + shared, seen_a + len(x), seen_b + len(y)
+    return most + max(0, min(size_a - seen_a, size_b - seen_b))
 
 
 class _Corpus:
@@ -113,30 +122,33 @@ class _Corpus:
         return rows.sparkSession.read.parquet(f"{self.work}/{name}")
 
     def documents(self) -> DataFrame:
-        """Per row its id, class and set size, and the class' outline, this once per task and class."""
+        """Per row its id, class and set size, and the class' first shingle in each order by hash, this once per task and class."""
         words, levels = self.words, self.levels
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             seen = set()
             for batch in batches:
                 for rows, texts in slices(batch):
-                    classes, sizes, outlines = [], [], []
+                    classes, sizes, firsts = [], [], []
                     for tokens in shingle_sets(texts, words):
                         own = _class_id(tokens, levels.value[_cells(tokens)]) if len(tokens) else None
                         sizes.append(len(tokens))
                         classes.append(own)
-                        outlines.append(None if own is None or own in seen else _outline(tokens))
+                        new = own is not None and own not in seen
+                        firsts.append(tokens[np.searchsorted(tokens, _BEGINNINGS) % len(tokens)].view(np.int64) if new else None)
                         seen.add(own)
                     yield pa.record_batch({
                         "id": rows.column(0), "class": pa.array(classes, pa.int64()),
-                        "size": pa.array(sizes, pa.int64()), "outline": pa.array(outlines, pa.binary()),
+                        "size": pa.array(sizes, pa.int64()), "firsts": pa.array(firsts, pa.list_(pa.int64())),
                     })
 
         kind = self.docs.schema[self.id_col].dataType.simpleString()
-        return self.docs.select(self.id_col, self.text_col).mapInArrow(read, f"id {kind}, class long, size long, outline binary")
+        return self.docs.select(self.id_col, self.text_col).mapInArrow(read, f"id {kind}, class long, size long, firsts array<long>")
 
     def prefixes(self, wanted=None) -> DataFrame:
-        """Each class' prefix shingles (``token``), rarest first; only those marked in ``wanted``, if given."""
+        """Each class' prefix shingles (``token``), rarest first, with the number
+        of its shingles from there on (``rest``) and whether this is still in the
+        shorter prefix (``early``); only those marked in ``wanted``, if given."""
         words, percent, levels = self.words, self.percent, self.levels
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,19 +163,19 @@ class _Corpus:
                             if own not in seen:
                                 seen.add(own)
                                 first = tokens[np.argsort(level, kind="stable")[: _prefix(len(tokens), percent)]].view(np.int64)
-                                if wanted is not None:
-                                    first = first[marked(wanted.value, first)]
-                                found.append((own, first))
+                                place = np.arange(len(first)) if wanted is None else np.flatnonzero(marked(wanted.value, first))
+                                found.append((own, first[place], len(tokens) - place, place < _index_prefix(len(tokens), percent)))
                     if found:
-                        tokens = np.concatenate([f for _, f in found])
-                        owners = np.repeat(np.array([c for c, _ in found], np.int64), [len(f) for _, f in found])
-                        yield pa.record_batch({"token": pa.array(tokens), "class": pa.array(owners)})
+                        owners = np.repeat(np.array([f[0] for f in found], np.int64), [len(f[1]) for f in found])
+                        tokens, rest, early = (np.concatenate([f[i] for f in found]) for i in (1, 2, 3))
+                        yield pa.record_batch({"token": pa.array(tokens), "class": pa.array(owners), "rest": pa.array(rest), "early": pa.array(early)})
 
-        return self.docs.select(self.text_col).mapInArrow(read, "token long, class long")
+        return self.docs.select(self.text_col).mapInArrow(read, "token long, class long, rest long, early boolean")
 
-    def contents(self, classes: DataFrame) -> DataFrame:
-        """The whole shingle sets of some classes."""
-        words, levels, wanted = self.words, self.levels, self.context.broadcast(bit_map(classes, "class"))
+    def contents(self, classes: DataFrame, ends_only: bool = False) -> DataFrame:
+        """The shingle sets of some classes in order of their hashes; with
+        ``ends_only`` the prefixes from below and above alone."""
+        words, percent, levels, wanted = self.words, self.percent, self.levels, self.context.broadcast(bit_map(classes, "class"))
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             seen = set()
@@ -175,71 +187,84 @@ class _Corpus:
                             own = _class_id(tokens, levels.value[_cells(tokens)])
                             if own not in seen and marked(wanted.value, np.array([own]))[0]:
                                 seen.add(own)
-                                found[own] = tokens.tobytes()
+                                end = _prefix(len(tokens), percent)
+                                found[own] = (np.concatenate((tokens[:end], tokens[-end:])) if ends_only else tokens).tobytes()
                     yield pa.record_batch({"class": pa.array(found, pa.int64()), "tokens": pa.array(found.values(), pa.binary())})
 
         return self.docs.select(self.text_col).mapInArrow(read, "class long, tokens binary").groupBy("class").agg(F.first("tokens").alias("tokens"))
 
+    def with_contents(self, pairs: DataFrame, name: str, ends_only: bool = False) -> DataFrame:
+        """``pairs`` with the contents of both classes, and their other columns."""
+        contents = self.keep(self.contents(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct(), ends_only), name)
+        a, b = (contents.select(F.col("class").alias(x), F.col("tokens").alias(f"{x}_tokens")) for x in "ab")
+        return pairs.join(a, "a").join(b, "b").select("a", "b", "a_tokens", "b_tokens", *[c for c in pairs.columns if c not in "ab"])
 
-def _shared_shingles(corpus: _Corpus) -> DataFrame:
-    """Classes by shared prefix shingle (``token``, ``class``, ``pivot``); of
-    shingles that the same classes share, one stands for all."""
-    part = F.col("class").bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")  # tells two classes apart as well, in half the room
-    shared = corpus.prefixes().groupBy("token").agg(F.min(part).alias("low"), F.max(part).alias("high")).where("low <> high")
-    wanted = corpus.context.broadcast(bit_map(shared, "token"))
-    rows = corpus.keep(corpus.prefixes(wanted).distinct(), "shared-rows")
-    members = rows.groupBy("token").agg(
-        F.count("class").alias("n"), F.bit_xor(F.xxhash64("class")).alias("all"), F.min("class").alias("pivot")
-    )
-    one = members.where("n > 1").groupBy("n", "all", "pivot").agg(F.min("token").alias("token"))
-    return rows.join(corpus.keep(one.select("token", "pivot"), "shared-once"), "token")
 
+def _sharing_prefixes(pairs: DataFrame, corpus: _Corpus) -> DataFrame:
+    """Pairs (``a``, ``b``, with ``a_size`` and ``b_size``) that share enough of their prefixes under both orders by hash."""
+    percent = corpus.percent
 
-def _sizes_allow(x: str, y: str, percent: int) -> Column:
-    """Whether sets of these sizes can be similar at all."""
-    return 100 * F.least(x, y) >= percent * F.greatest(x, y)
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = []
+            for left, right, m, n in zip(batch.column(2), batch.column(3), batch.column(4).to_pylist(), batch.column(5).to_pylist()):
+                most = _most_in_common(np.frombuffer(left.as_buffer(), np.uint64), np.frombuffer(right.as_buffer(), np.uint64), m, n, percent)
+                kept.append(100 * most >= percent * (m + n - most))
+            yield batch.select([0, 1]).filter(pa.array(kept, pa.bool_()))
 
+    return corpus.with_contents(pairs, "ends", True).mapInArrow(look, "a long, b long")
 
-def _compare(pairs: DataFrame, outlines: DataFrame, corpus: _Corpus, name: str) -> DataFrame:
-    """Per pair of classes ``a``, ``b``, whether they are ``linked`` and their
-    ``distance``; where this is not ``exact``, the outlines show that it is at
-    least so large, and too large for a link."""
-    percent = corpus.percent
 
-    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = batch.column(4).to_numpy() + batch.column(5).to_numpy()
-            most = np.array([_most_in_common(x.as_py(), y.as_py()) for x, y in zip(batch.column(2), batch.column(3))], np.int64)
-            open_ = 100 * most >= percent * (sizes - most)
-            distance = 1 - most / np.maximum(1, sizes - most)
-            yield pa.record_batch({"a": batch.column(0), "b": batch.column(1), "open": pa.array(open_), "distance": pa.array(np.maximum(distance, 0.0))})
+def _links(pairs: DataFrame, corpus: _Corpus, name: str) -> DataFrame:
+    """The pairs (``src``, ``dst``) whose whole sets are similar."""
+    percent = corpus.percent
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked, distance = [], []
+            linked = []
             for left, right in zip(batch.column(2), batch.column(3)):
                 a, b = np.frombuffer(left.as_buffer(), np.uint64), np.frombuffer(right.as_buffer(), np.uint64)
-                ends = _prefix(len(a), percent), _prefix(len(b), percent)
-                low = np.intersect1d(a[: ends[0]], b[: ends[1]], assume_unique=True).size
-                high = low and np.intersect1d(a[-ends[0] :], b[-ends[1] :], assume_unique=True).size
                 both = np.intersect1d(a, b, assume_unique=True).size
-                union = len(a) + len(b) - both
-                linked.append(bool(high) and 100 * both >= percent * union)
-                distance.append(1 - both / union)
-            yield pa.record_batch({"a": batch.column(0), "b": batch.column(1), "linked": pa.array(linked, pa.bool_()), "distance": pa.array(distance, pa.float64())})
-
-    a, b = (outlines.select(F.col("class").alias(x), F.col("outline").alias(f"{x}_outline"), F.col("size").alias(f"{x}_size")) for x in "ab")
-    bounded = pairs.join(a, "a").join(b, "b").select("a", "b", "a_outline", "b_outline", "a_size", "b_size")
-    bounded = corpus.keep(bounded.mapInArrow(bound, "a long, b long, open boolean, distance double"), f"{name}-bounds")
-    maybe, far = bounded.where("open").select("a", "b"), bounded.where("NOT open")
-    far = far.select("a", "b", F.lit(False).alias("linked"), "distance", F.lit(False).alias("exact"))
-    if maybe.isEmpty():
-        return far
-    contents = corpus.keep(corpus.contents(maybe.select(F.explode(F.array("a", "b")).alias("class")).distinct()), f"{name}-contents")
-    a, b = (contents.select(F.col("class").alias(x), F.col("tokens").alias(f"{x}_tokens")) for x in "ab")
-    both = maybe.join(a, "a").join(b, "b").select("a", "b", "a_tokens", "b_tokens")
-    compared = both.mapInArrow(compare, "a long, b long, linked boolean, distance double").withColumn("exact", F.lit(True))
-    return corpus.keep(compared, f"{name}-distances").unionByName(far)
+                linked.append(100 * both >= percent * (len(a) + len(b) - both))
+            yield pa.record_batch(batch.select([0, 1]).columns, names=["src", "dst"]).filter(pa.array(linked, pa.bool_()))
+
+    return corpus.keep(corpus.with_contents(pairs, f"{name}-sets").mapInArrow(compare, "src long, dst long"), f"{name}-links")
+
+
+def _same_first(documents: DataFrame, percent: int) -> DataFrame:
+    """Each class with one class that has the same first shingle, for each order by hash."""
+    firsts = documents.select("class", "size", F.posexplode("firsts").alias("order", "token")).distinct()
+    pivots = firsts.groupBy("order", "token").agg(F.min(F.struct("class", "size")).alias("pivot"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    pairs = firsts.join(pivots, ["order", "token"]).where((F.col("class") != F.col("pivot.class")) & _sizes_allow("size", "pivot.size", percent))
+    return pairs.select(F.col("class").alias("a"), F.col("pivot.class").alias("b")).distinct()
+
+
+def _sizes_allow(x: str, y: str, percent: int) -> Column:
+    """Whether sets of these sizes can be similar at all."""
+    return 100 * F.least(x, y) >= percent * F.greatest(x, y)
+
+
+def _between_groups(corpus: _Corpus, sizes: DataFrame, label: DataFrame) -> DataFrame:
+    """Pairs of classes from different groups that meet in their prefixes, rarest shingles first."""
+    part = F.col("class").bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")  # tells two classes apart as well, in half the room
+    shared = corpus.prefixes().groupBy("token").agg(F.min(part).alias("low"), F.max(part).alias("high"), F.max("early").alias("early"))
+    wanted = corpus.context.broadcast(bit_map(shared.where("early AND low <> high"), "token"))
+    rows = corpus.prefixes(wanted).distinct().join(label.withColumnRenamed("node", "class"), "class", "left")
+    rows = corpus.keep(rows.withColumn("label", F.coalesce("label", "class")), "shared")
+    # Of shingles that the same classes share, the first stands for all.
+    members = rows.groupBy("token").agg(
+        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("class")).alias("all"), F.sum("rest").alias("rest"),
+        F.min("label").alias("low"), F.max("label").alias("high"), F.max("early").alias("early"),
+    )
+    bridges = members.where("early AND low <> high").groupBy("n", "all").agg(F.max_by("token", "rest").alias("token"))
+    placed = corpus.keep(rows.join(bridges.select("token"), "token").join(sizes, "class"), "bridges")
+    x, y, percent = placed.where("early").alias("x"), placed.alias("y"), corpus.percent
+    can_share = (100 + percent) * F.least("x.rest", "y.rest") >= percent * (F.col("x.size") + F.col("y.size"))
+    met = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.label") != F.col("y.label")) & can_share)
+    a_first = F.col("x.class") < F.col("y.class")
+    side = lambda column: [F.when(a_first, F.col(f"{i}.{column}")).otherwise(F.col(f"{j}.{column}")) for i, j in ("xy", "yx")]
+    (a, b), (a_size, b_size) = side("class"), side("size")
+    return met.select(a.alias("a"), b.alias("b"), a_size.alias("a_size"), b_size.alias("b_size")).distinct()
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 75) -> DataFrame:
@@ -255,60 +280,14 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     corpus = _Corpus(docs, id_col, text_col, words, percent, new_work_dir(docs.sparkSession, "shingle-join"))
     keep = corpus.keep
     documents = keep(corpus.documents(), "documents")
-    buckets = keep(_shared_shingles(corpus), "buckets")
-    outlines = documents.where("outline IS NOT NULL").select("class", "outline", "size").dropDuplicates(["class"])
-    outlines = keep(outlines.join(buckets.select("class").distinct(), "class", "left_semi"), "outlines")
-
-    to_pivot = buckets.where("class <> pivot").select(F.col("class").alias("a"), F.col("pivot").alias("b")).distinct()
-    first = _compare(to_pivot, outlines, corpus, "pivot")
-    links = first.where("linked").select(F.col("a").alias("src"), F.col("b").alias("dst"))
-    label = keep(connected_components(links, []), "pivot-groups")
-
-    sizes = outlines.select("class", "size")
-
-    def place(name: str) -> DataFrame:
-        """Bucket members with their groups, and whether theirs is another than the pivot's."""
-        own_label, pivot_label = F.coalesce("label", "class"), F.coalesce("pivot_label", "pivot")
-        return keep(
-            buckets.where("class <> pivot")
-            .join(first.select(F.col("a").alias("class"), F.col("b").alias("pivot"), "distance", "exact"), ["class", "pivot"])
-            .join(label.select(F.col("node").alias("class"), "label"), "class", "left")
-            .join(label.select(F.col("node").alias("pivot"), F.col("label").alias("pivot_label")), "pivot", "left")
-            .join(sizes, "class")
-            .select("token", "class", own_label.alias("label"), "distance", "exact", "size", (own_label != pivot_label).alias("outside")),
-            name,
-        )
-
-    def join_groups(found: DataFrame, name: str) -> DataFrame:
-        stars = label.select(F.col("node").alias("src"), F.col("label").alias("dst"))
-        more = found.where("linked").select(F.col("a").alias("src"), F.col("b").alias("dst"))
-        return keep(connected_components(stars.unionByName(more), []), name)
-
-    # More pivots, drawn from the members outside, settle further groups of near copies.
-    placed = place("placed")
-    for turn in range(MORE_PIVOTS):
-        outside = placed.where("outside")
-        drawn = outside.groupBy("token").agg(F.min(F.struct(F.xxhash64("class", F.lit(turn)), "class", "label", "size")).alias("drawn"))
-        pairs = outside.join(drawn, "token").where((F.col("label") != F.col("drawn.label")) & _sizes_allow("size", "drawn.size", percent))
-        pairs = keep(pairs.select(F.col("class").alias("a"), F.col("drawn.class").alias("b")).distinct(), f"pivot-pairs-{turn}")
-        found = _compare(pairs, outlines, corpus, f"pivot-{turn}")
-        if found.where("linked").isEmpty():
-            break
-        label = join_groups(found, f"pivot-groups-{turn}")
-        placed = place(f"placed-{turn}")
-
-    # What can still link a class outside the pivot's group with another of its bucket?
-    x, y, near = placed.where("outside").alias("x"), placed.alias("y"), 1 - percent / 100 + 1e-9
-    too_far = (F.col("y.exact") & (F.col("x.distance") - F.col("y.distance") > near)) | (
-        F.col("x.exact") & (F.col("y.distance") - F.col("x.distance") > near)
-    )
-    rest = x.join(
-        y, (F.col("x.token") == F.col("y.token")) & (F.col("x.label") != F.col("y.label"))
-        & ~too_far & _sizes_allow("x.size", "y.size", percent) & (~F.col("y.outside") | (F.col("x.class") < F.col("y.class")))
-    ).select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")).distinct()
-    more = _compare(keep(rest, "other-pairs"), outlines, corpus, "other")
-    if not more.where("linked").isEmpty():
-        label = join_groups(more, "groups")
+    sizes = documents.where("firsts IS NOT NULL").select("class", "size").distinct()
+
+    links = _links(keep(_same_first(documents.where("firsts IS NOT NULL"), percent), "first-pairs"), corpus, "first")
+    label = keep(connected_components(links, []), "first-groups")
+    pairs = keep(_between_groups(corpus, sizes, label), "other-pairs")
+    more = _links(keep(_sharing_prefixes(pairs, corpus), "close-pairs"), corpus, "other")
+    stars = label.select(F.col("node").alias("src"), F.col("label").alias("dst"))
+    label = keep(connected_components(stars.unionByName(more), []), "groups")
 
     own = documents.select("id", "size", "class").join(label.withColumnRenamed("node", "class"), "class", "left")
     own = own.select("id", "size", F.coalesce("label", "class").alias("label"))
