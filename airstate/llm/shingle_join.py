@@ -89,23 +89,23 @@ def _prefix(size: int, percent: int) -> int:
     return size - -(-size * percent // 100) + 1
 
 
-def _index_prefix(size: int, percent: int) -> int:
-    """Length of the leading part of at least one of two similar sets in which they must meet."""
-    return size - -(-size * 2 * percent // (100 + percent)) + 1
-
-
-def _most_in_common(a: np.ndarray, b: np.ndarray, size_a: int, size_b: int, percent: int) -> int:
-    """Two sets share no more shingles than this, by the prefixes (smallest and
-    largest hashes) of both; nothing if either order has none in common."""
-    ends, most, seen_a, seen_b = (_prefix(size_a, percent), _prefix(size_b, percent)), 0, 0, 0
-    for x, y in ((a[: ends[0]], b[: ends[1]]), (~a[-ends[0] :][::-1], ~b[-ends[1] :][::-1])):
-        last = min(x[-1], y[-1])  # both prefixes hold all of their set up to here
-        x, y = x[: np.searchsorted(x, last, side="right")], y[: np.searchsorted(y, last, side="right")]
-        shared = np.intersect1d(x, y, assume_unique=True).size
-        if not shared:
+def _ends(tokens: np.ndarray, percent: int) -> np.ndarray:
+    """The prefixes of a set from below and from above, by the leading half of each hash."""
+    end, short = _prefix(len(tokens), percent), (tokens >> np.uint64(32)).astype(np.uint32)
+    return np.concatenate((short[:end], ~short[-end:][::-1]))
+
+
+def _most_in_common(a: np.ndarray, b: np.ndarray, size_a: int, size_b: int) -> int:
+    """Two sets share no more shingles than this, by the ``_ends`` of both; nothing if either order has none in common."""
+    most, rest_a, rest_b = 0, size_a, size_b
+    for x, y in zip(np.split(a, 2), np.split(b, 2)):
+        shared = np.intersect1d(x, y, assume_unique=True)
+        if not shared.size:
             return 0
-        most, seen_a, seen_b = most + shared, seen_a + len(x), seen_b + len(y)
-    return most + max(0, min(size_a - seen_a, size_b - seen_b))
+        last = min(x[-1], y[-1])  # both prefixes hold all of their set below this
+        most += int((shared < last).sum())
+        rest_a, rest_b = rest_a - int(np.searchsorted(x, last)), rest_b - int(np.searchsorted(y, last))
+    return most + max(0, min(rest_a, rest_b))
 
 
 class _Corpus:
@@ -146,9 +146,9 @@ class _Corpus:
         return self.docs.select(self.id_col, self.text_col).mapInArrow(read, f"id {kind}, class long, size long, firsts array<long>")
 
     def prefixes(self, wanted=None) -> DataFrame:
-        """Each class' prefix shingles (``token``), rarest first, with the number
-        of its shingles from there on (``rest``) and whether this is still in the
-        shorter prefix (``early``); only those marked in ``wanted``, if given."""
+        """Each class' prefix shingles (``token``), rarest first, with its ``size``
+        and the number of its shingles from there on (``rest``); only those marked
+        in ``wanted``, if given."""
         words, percent, levels = self.words, self.percent, self.levels
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,18 +164,20 @@ class _Corpus:
                                 seen.add(own)
                                 first = tokens[np.argsort(level, kind="stable")[: _prefix(len(tokens), percent)]].view(np.int64)
                                 place = np.arange(len(first)) if wanted is None else np.flatnonzero(marked(wanted.value, first))
-                                found.append((own, first[place], len(tokens) - place, place < _index_prefix(len(tokens), percent)))
+                                found.append((own, first[place], len(tokens) - place, len(tokens)))
                     if found:
-                        owners = np.repeat(np.array([f[0] for f in found], np.int64), [len(f[1]) for f in found])
-                        tokens, rest, early = (np.concatenate([f[i] for f in found]) for i in (1, 2, 3))
-                        yield pa.record_batch({"token": pa.array(tokens), "class": pa.array(owners), "rest": pa.array(rest), "early": pa.array(early)})
+                        owners, sizes = (np.repeat(np.array([f[i] for f in found], np.int64), [len(f[1]) for f in found]) for i in (0, 3))
+                        tokens, rest = (np.concatenate([f[i] for f in found]) for i in (1, 2))
+                        yield pa.record_batch({"token": pa.array(tokens), "class": pa.array(owners), "rest": pa.array(rest), "size": pa.array(sizes)})
 
-        return self.docs.select(self.text_col).mapInArrow(read, "token long, class long, rest long, early boolean")
+        return self.docs.select(self.text_col).mapInArrow(read, "token long, class long, rest long, size long")
 
-    def contents(self, classes: DataFrame, ends_only: bool = False) -> DataFrame:
-        """The shingle sets of some classes in order of their hashes; with
-        ``ends_only`` the prefixes from below and above alone."""
-        words, percent, levels, wanted = self.words, self.percent, self.levels, self.context.broadcast(bit_map(classes, "class"))
+    def contents(self, pairs: DataFrame, ends_only: bool = False) -> DataFrame:
+        """``pairs`` (``a``, ``b``) with the ``sets`` of both, in any order: the number
+        of shingles and their hashes, or with ``ends_only`` the ``_ends`` of these."""
+        words, percent, levels = self.words, self.percent, self.levels
+        needed = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("class"))
+        wanted = self.context.broadcast(bit_map(needed.select("class").distinct(), "class"))
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             seen = set()
@@ -187,32 +189,29 @@ class _Corpus:
                             own = _class_id(tokens, levels.value[_cells(tokens)])
                             if own not in seen and marked(wanted.value, np.array([own]))[0]:
                                 seen.add(own)
-                                end = _prefix(len(tokens), percent)
-                                found[own] = (np.concatenate((tokens[:end], tokens[-end:])) if ends_only else tokens).tobytes()
-                    yield pa.record_batch({"class": pa.array(found, pa.int64()), "tokens": pa.array(found.values(), pa.binary())})
-
-        return self.docs.select(self.text_col).mapInArrow(read, "class long, tokens binary").groupBy("class").agg(F.first("tokens").alias("tokens"))
+                                found[own] = (len(tokens), (_ends(tokens, percent) if ends_only else tokens).tobytes())
+                    sizes, tokens = zip(*found.values()) if found else ((), ())
+                    yield pa.record_batch({"class": pa.array(found, pa.int64()), "size": pa.array(sizes, pa.int64()), "tokens": pa.array(tokens, pa.binary())})
 
-    def with_contents(self, pairs: DataFrame, name: str, ends_only: bool = False) -> DataFrame:
-        """``pairs`` with the contents of both classes, and their other columns."""
-        contents = self.keep(self.contents(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct(), ends_only), name)
-        a, b = (contents.select(F.col("class").alias(x), F.col("tokens").alias(f"{x}_tokens")) for x in "ab")
-        return pairs.join(a, "a").join(b, "b").select("a", "b", "a_tokens", "b_tokens", *[c for c in pairs.columns if c not in "ab"])
+        rows = self.docs.select(self.text_col).mapInArrow(read, "class long, size long, tokens binary")
+        once = rows.groupBy("class").agg(F.first(F.struct("size", "tokens")).alias("set"))
+        return once.join(needed, "class").groupBy("a", "b").agg(F.collect_list("set").alias("sets"))
 
 
 def _sharing_prefixes(pairs: DataFrame, corpus: _Corpus) -> DataFrame:
-    """Pairs (``a``, ``b``, with ``a_size`` and ``b_size``) that share enough of their prefixes under both orders by hash."""
+    """The pairs that share enough of their prefixes under both orders by hash."""
     percent = corpus.percent
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = []
-            for left, right, m, n in zip(batch.column(2), batch.column(3), batch.column(4).to_pylist(), batch.column(5).to_pylist()):
-                most = _most_in_common(np.frombuffer(left.as_buffer(), np.uint64), np.frombuffer(right.as_buffer(), np.uint64), m, n, percent)
+            for both in batch.column(2):
+                (m, a), (n, b) = ((s["size"].as_py(), np.frombuffer(s["tokens"].as_buffer(), np.uint32)) for s in both)
+                most = _most_in_common(a, b, m, n)
                 kept.append(100 * most >= percent * (m + n - most))
             yield batch.select([0, 1]).filter(pa.array(kept, pa.bool_()))
 
-    return corpus.with_contents(pairs, "ends", True).mapInArrow(look, "a long, b long")
+    return corpus.contents(pairs, True).mapInArrow(look, "a long, b long")
 
 
 def _links(pairs: DataFrame, corpus: _Corpus, name: str) -> DataFrame:
@@ -222,17 +221,18 @@ def _links(pairs: DataFrame, corpus: _Corpus, name: str) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
-            for left, right in zip(batch.column(2), batch.column(3)):
-                a, b = np.frombuffer(left.as_buffer(), np.uint64), np.frombuffer(right.as_buffer(), np.uint64)
-                both = np.intersect1d(a, b, assume_unique=True).size
-                linked.append(100 * both >= percent * (len(a) + len(b) - both))
-            yield pa.record_batch(batch.select([0, 1]).columns, names=["src", "dst"]).filter(pa.array(linked, pa.bool_()))
+            for both in batch.column(2):
+                a, b = (np.frombuffer(s["tokens"].as_buffer(), np.uint64) for s in both)
+                shared = np.intersect1d(a, b, assume_unique=True).size
+                linked.append(100 * shared >= percent * (len(a) + len(b) - shared))
+            ends = pa.record_batch(batch.select([0, 1]).columns, names=["src", "dst"])
+            yield ends.filter(pa.array(linked, pa.bool_()))
 
-    return corpus.keep(corpus.with_contents(pairs, f"{name}-sets").mapInArrow(compare, "src long, dst long"), f"{name}-links")
+    return corpus.keep(corpus.contents(pairs).mapInArrow(compare, "src long, dst long"), f"{name}-links")
 
 
 def _same_first(documents: DataFrame, percent: int) -> DataFrame:
-    """Each class with one class that has the same first shingle, for each order by hash."""
+    """Each class with one class that has the same first shingle in one of the orders by hash."""
     firsts = documents.select("class", "size", F.posexplode("firsts").alias("order", "token")).distinct()
     pivots = firsts.groupBy("order", "token").agg(F.min(F.struct("class", "size")).alias("pivot"), F.count(F.lit(1)).alias("n")).where("n > 1")
     pairs = firsts.join(pivots, ["order", "token"]).where((F.col("class") != F.col("pivot.class")) & _sizes_allow("size", "pivot.size", percent))
@@ -244,27 +244,27 @@ def _sizes_allow(x: str, y: str, percent: int) -> Column:
     return 100 * F.least(x, y) >= percent * F.greatest(x, y)
 
 
-def _between_groups(corpus: _Corpus, sizes: DataFrame, label: DataFrame) -> DataFrame:
-    """Pairs of classes from different groups that meet in their prefixes, rarest shingles first."""
+def _between_groups(corpus: _Corpus, label: DataFrame) -> DataFrame:
+    """Pairs of classes from different groups that meet in their prefixes, rarest
+    shingles first.  One of two similar sets must meet the other ``early``."""
+    percent = corpus.percent
+    early = (100 + percent) * F.col("rest") >= 2 * percent * F.col("size")
     part = F.col("class").bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")  # tells two classes apart as well, in half the room
-    shared = corpus.prefixes().groupBy("token").agg(F.min(part).alias("low"), F.max(part).alias("high"), F.max("early").alias("early"))
+    shared = corpus.prefixes().groupBy("token").agg(F.min(part).alias("low"), F.max(part).alias("high"), F.max(early).alias("early"))
     wanted = corpus.context.broadcast(bit_map(shared.where("early AND low <> high"), "token"))
     rows = corpus.prefixes(wanted).distinct().join(label.withColumnRenamed("node", "class"), "class", "left")
     rows = corpus.keep(rows.withColumn("label", F.coalesce("label", "class")), "shared")
     # Of shingles that the same classes share, the first stands for all.
     members = rows.groupBy("token").agg(
         F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("class")).alias("all"), F.sum("rest").alias("rest"),
-        F.min("label").alias("low"), F.max("label").alias("high"), F.max("early").alias("early"),
+        F.min("label").alias("low"), F.max("label").alias("high"), F.max(early).alias("early"),
     )
     bridges = members.where("early AND low <> high").groupBy("n", "all").agg(F.max_by("token", "rest").alias("token"))
-    placed = corpus.keep(rows.join(bridges.select("token"), "token").join(sizes, "class"), "bridges")
-    x, y, percent = placed.where("early").alias("x"), placed.alias("y"), corpus.percent
+    placed = corpus.keep(rows.join(bridges.select("token"), "token"), "bridges")
+    x, y = placed.where(early).alias("x"), placed.alias("y")
     can_share = (100 + percent) * F.least("x.rest", "y.rest") >= percent * (F.col("x.size") + F.col("y.size"))
     met = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.label") != F.col("y.label")) & can_share)
-    a_first = F.col("x.class") < F.col("y.class")
-    side = lambda column: [F.when(a_first, F.col(f"{i}.{column}")).otherwise(F.col(f"{j}.{column}")) for i, j in ("xy", "yx")]
-    (a, b), (a_size, b_size) = side("class"), side("size")
-    return met.select(a.alias("a"), b.alias("b"), a_size.alias("a_size"), b_size.alias("b_size")).distinct()
+    return met.select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")).distinct()
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 75) -> DataFrame:
@@ -280,11 +280,10 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     corpus = _Corpus(docs, id_col, text_col, words, percent, new_work_dir(docs.sparkSession, "shingle-join"))
     keep = corpus.keep
     documents = keep(corpus.documents(), "documents")
-    sizes = documents.where("firsts IS NOT NULL").select("class", "size").distinct()
 
     links = _links(keep(_same_first(documents.where("firsts IS NOT NULL"), percent), "first-pairs"), corpus, "first")
     label = keep(connected_components(links, []), "first-groups")
-    pairs = keep(_between_groups(corpus, sizes, label), "other-pairs")
+    pairs = keep(_between_groups(corpus, label), "other-pairs")
     more = _links(keep(_sharing_prefixes(pairs, corpus), "close-pairs"), corpus, "other")
     stars = label.select(F.col("node").alias("src"), F.col("label").alias("dst"))
     label = keep(connected_components(stars.unionByName(more), []), "groups")
