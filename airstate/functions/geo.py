@@ -109,7 +109,8 @@ def ring_edges(ring: Column) -> Column:
     return F.transform(F.sequence(F.lit(0), F.size(ring) - 1), edge)
 
 
-def _arc_lat(e: Column, lam: Column) -> Column:
+def arc_latitude(e: Column, lam: Column) -> Column:
+    """Latitude at which an edge passes the longitude ``lam``."""
     num = e["t1"] * F.sin(F.radians(e["lon2"] - lam)) + e["t2"] * F.sin(F.radians(lam - e["lon1"]))
     return F.degrees(F.atan(F.try_divide(num, F.sin(F.radians(e["lon2"] - e["lon1"])))))
 
@@ -123,7 +124,7 @@ def arc_latitude_bounds(edges: Column) -> tuple[Column, Column]:
                 F.sequence(F.lit(0), F.lit(_ARC_SAMPLES)),
                 lambda k: F.when(
                     e["lon1"] == e["lon2"], F.when(k == 0, e["lat1"]).otherwise(e["lat2"])
-                ).otherwise(_arc_lat(e, e["lon1"] + (e["lon2"] - e["lon1"]) * k / _ARC_SAMPLES)),
+                ).otherwise(arc_latitude(e, e["lon1"] + (e["lon2"] - e["lon1"]) * k / _ARC_SAMPLES)),
             ),
         )
     )

@@ -27,12 +27,15 @@ def parse_body(payload: Column) -> Column:
     """VARIANT of a body, or null when it is not valid JSON as a whole.
 
     The parser stops after the first value and would ignore text behind it.
-    The body is therefore read as the one element of an array in front of
-    another member, which is only reached if nothing else follows the body.
+    The body is therefore read twice in front of another member, which is only
+    reached if nothing else follows the body: as the one element of an array and
+    as a plain member.  Text that closes one of these frames breaks the other.
     Of repeated keys the last counts, which is a setting of the session.
     """
     SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     framed = F.array(F.try_parse_json(F.concat(F.lit('{"body":['), payload, F.lit('],"complete":true}'))))
+    plain = F.try_parse_json(F.concat(F.lit('{"body":'), payload, F.lit(',"complete":true}')))
+    framed = F.when(F.try_variant_get(plain, "$.complete", "boolean"), framed)
     whole = F.filter(
         framed,
         lambda v: F.try_variant_get(v, "$.complete", "boolean") & F.variant_get(v, "$.body[1]", "variant").isNull(),

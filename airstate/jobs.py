@@ -1,7 +1,7 @@
 """Runnable jobs: one function per published query, taking
 ``(spark, tables_dir)`` where ``tables_dir`` holds the input tables as
 Parquet (``state_vectors``, ``landing_files``, ``zones``, ``poll_boxes``,
-``aircraft_registry``).
+``aircraft_registry``, ``track_fixes``).
 
 Jobs that write (loads, rewrites, streams) work on copies in a fresh folder
 under the session's checkpoint folder and return what they wrote, read back.
@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airstate.operators import aircraft, encounters, hotspots, landing, models, quality, registry, traffic, trajectory, zones
+from airstate.operators import aircraft, encounters, holding, hotspots, landing, legs, models, quality, registry, traffic, trajectory, zones
 from airstate.operators.decode import decode_payloads
 from airstate.operators.filters import filter_bounding_box, filter_dates_countries
 from airstate.plans import loads, rewrite, views
@@ -231,6 +231,14 @@ def route_matrix(spark, d):
     return trajectory.route_matrix(_states(spark, d), _zones(spark, d))
 
 
+def flight_legs(spark, d):
+    return legs.flight_legs(_states(spark, d), _zones(spark, d))
+
+
+def holding_patterns(spark, d):
+    return holding.holding_patterns(read_table(spark, d, "track_fixes"))
+
+
 def separation_conflicts(spark, d):
     return encounters.separation_conflicts(_states(spark, d))
 
@@ -242,7 +250,7 @@ def encounter_groups(spark, d):
 # --- learned and clustered -----------------------------------------------------
 
 def _report(spark, name, metric, value):
-    """Store a model's quality figure next to the job's output."""
+    """Store a figure on the run, such as a model's quality, next to the job's output."""
     out = new_work_dir(spark, name)
     spark.createDataFrame([(name, metric, float(value))], "job string, metric string, value double").write.parquet(out)
 
@@ -369,7 +377,8 @@ def hourly_load(spark, d):
 
 def previous_hour_load(spark, d, logical_time: dt.datetime = dt.datetime(2026, 4, 5, 12, 15, tzinfo=UTC)):
     _, root = _table_copy(spark, d, "previous_hour_load")
-    loads.previous_hour_load(_landing(spark, d), root, logical_time)
+    load = loads.previous_hour_load(_landing(spark, d), root, logical_time)
+    _report(spark, "previous_hour_load", "rows_beyond_margin", load.n_beyond_margin)
     return scan_state_table(spark, root)
 
 

@@ -4,6 +4,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from airstate.functions.payload import body_integer_time, parse_body
 from airstate.operators.decode import decode_payloads
@@ -98,3 +99,18 @@ def test_body_parse_is_null_for_invalid(spark):
 def test_only_integer_times_count_where_one_is_needed(spark):
     df = spark.createDataFrame([('{"time":17}',), ('{"time":17.5}',), ('{"time":"17"}',), ("{}",)], "payload string")
     assert [r[0] for r in df.select(body_integer_time(parse_body(df.payload))).collect()] == [17, None, None, None]
+
+
+@pytest.mark.parametrize("body", [
+    # Made-up bodies, damaged so that they fit into surrounding JSON text.
+    '{"time":1,"states":[["abc"]]}],"x":[0',
+    '{"time":1,"states":[["abc"]]},"x":{}',
+    '{"time":1,"states":[]},"complete":true}',
+    '{"time":1} {"time":2}',
+])
+def test_bodies_that_close_the_surrounding_text_are_invalid(spark, body):
+    from airstate.functions.payload import classify, parse_body
+
+    status, n = classify(parse_body(F.col("payload")))
+    row = spark.createDataFrame([(body,)], "payload string").select(status.alias("status"), n.alias("n")).first()
+    assert tuple(row) == ("invalid_json", None)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from airstate.operators import aircraft, decode, encounters, filters, landing, quality, registry, traffic, trajectory, zones
+from airstate.operators import aircraft, decode, encounters, filters, landing, legs, quality, registry, traffic, trajectory, zones
 from tests.conftest import TABLES, assert_same, data_dir, duck
 
 CASES = [
@@ -85,6 +85,7 @@ def test_zone_operators_match_sql(spark, scale):
     assert_same(trajectory.airport_movements_hourly(t["state_vectors"], t["zones"]),
                 con.execute(zones.AIRPORT_MOVEMENTS_HOURLY_SQL).df())
     assert_same(trajectory.zone_transits(t["state_vectors"], t["zones"]), con.execute(zones.ZONE_TRANSITS_SQL).df())
+    assert_same(legs.flight_legs(t["state_vectors"], t["zones"]), con.execute(legs.FLIGHT_LEGS_SQL).df())
     assert_same(trajectory.route_matrix(t["state_vectors"], t["zones"]), con.execute(zones.ROUTE_MATRIX_SQL).df())
 
 
