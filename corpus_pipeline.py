@@ -24,7 +24,17 @@ from airstate.llm import byte_pair, decontamination, exact_dedup, shingle_join,
 from airstate.sources.workspace import new_work_dir
 
 
+#: Texts handed to a Python worker at once.  Spark counts rows, not bytes, and its
+#: usual 10,000 whole texts take much of an executor's memory.
+ROWS_AT_ONCE = 1_000
+
+
+def _small_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_AT_ONCE)
+
+
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    _small_batches(spark)
     return toxicity.drop_toxic(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
 
 
@@ -33,15 +43,18 @@ def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    _small_batches(spark)
     return shingle_join.drop_near_copies(docs)
 
 
 def remove_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    _small_batches(spark)
     return decontamination.drop_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``ids`` (packed 32-bit) and the ``text`` that they decode to."""
+    _small_batches(spark)
     encoded = byte_pair.encoded_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     return encoded.withColumn("text", F.decode("decoded", "UTF-8")).drop("decoded")
 
