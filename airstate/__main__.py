@@ -1,7 +1,9 @@
 """Command-line jobs, for spark-submit or a scheduler.
 
     spark-submit --py-files airstate.zip -m airstate process --landing L --table T
-    python -m airstate previous-hour --landing L --table T --logical-time 2026-04-05T12:15
+    python -m airstate previous-hour --landing L --table T --index I --logical-time 2026-04-05T12:15
+    python -m airstate index --landing L --index I
+    python -m airstate late --table T --index I --start 2026-04-05T00 --end 2026-04-05T23
     python -m airstate backfill --landing L --table T --start 2026-04-05T00 --end 2026-04-05T23
     python -m airstate stream --landing L --table T --checkpoint C
     python -m airstate compact --table T --staging S
@@ -33,8 +35,17 @@ def build_parser() -> argparse.ArgumentParser:
     a = sub.add_parser("previous-hour", help="load the hour before a logical time")
     a.add_argument("--landing", required=True)
     a.add_argument("--table", required=True)
+    a.add_argument("--index", required=True, help="index of the landing zone, kept up by this command")
     a.add_argument("--logical-time", required=True, type=_time)
     a.add_argument("--margin-hours", type=int, default=1)
+    a = sub.add_parser("index", help="index every file under a landing folder, for zones older than their index")
+    a.add_argument("--landing", required=True)
+    a.add_argument("--index", required=True)
+    a = sub.add_parser("late", help="reload an inclusive range of hours with rows filed however late")
+    a.add_argument("--table", required=True)
+    a.add_argument("--index", required=True)
+    a.add_argument("--start", required=True, type=_time)
+    a.add_argument("--end", required=True, type=_time)
     a = sub.add_parser("backfill", help="reload an inclusive range of hours")
     a.add_argument("--landing", required=True)
     a.add_argument("--table", required=True)
@@ -45,7 +56,7 @@ def build_parser() -> argparse.ArgumentParser:
     a.add_argument("--landing", required=True)
     a.add_argument("--table", required=True)
     a.add_argument("--checkpoint", required=True)
-    a.add_argument("--max-files-per-trigger", type=int, default=50)
+    a.add_argument("--max-files-per-trigger", type=int, default=5000)
     a = sub.add_parser("compact", help="rewrite a table in place with one file per hour, by way of a new staging folder")
     a.add_argument("--table", required=True)
     a.add_argument("--staging", required=True)
@@ -57,6 +68,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run(args, spark) -> dict:
     from airstate.plans import loads, rewrite, views
+    from airstate.sources import landing_index, landing_zone
     from airstate.streaming import jobs as sjobs
 
     spark.conf.set("spark.sql.session.timeZone", "UTC")
@@ -64,10 +76,16 @@ def run(args, spark) -> dict:
         loads.process_snapshots(spark, args.landing, args.table, strict=not args.lenient)
         return {"status": "loaded"}
     if args.command == "previous-hour":
-        r = loads.previous_hour_load_from_zone(spark, args.landing, args.table, args.logical_time, args.margin_hours)
+        r = loads.previous_hour_load_from_zone(spark, args.landing, args.table, args.logical_time, args.index, args.margin_hours)
         return {"hour": r.hour.isoformat(), "n_rows": r.n_rows, "n_beyond_margin": r.n_beyond_margin}
-    if args.command == "backfill":
-        rep = loads.backfill_hours_from_zone(spark, args.landing, args.table, args.start, args.end, args.margin_hours)
+    if args.command == "index":
+        landing_index.index_files(landing_zone.scan_landing(spark, args.landing), args.index)
+        return {"status": "indexed"}
+    if args.command in ("backfill", "late"):
+        if args.command == "late":
+            rep = loads.load_late_rows(spark, args.index, args.table, args.start, args.end)
+        else:
+            rep = loads.backfill_hours_from_zone(spark, args.landing, args.table, args.start, args.end, args.margin_hours)
         rows = rep.collect()
         return {
             "loaded": sum(r["status"] == "loaded" for r in rows),
@@ -75,9 +93,9 @@ def run(args, spark) -> dict:
             "n_rows": sum(r["n_rows"] for r in rows),
         }
     if args.command == "stream":
-        sjobs.stream_landing_load(spark, args.landing, args.table, args.checkpoint,
-                                  max_files_per_trigger=args.max_files_per_trigger)
-        return {"status": "caught up"}
+        hours = sjobs.stream_landing_load(spark, args.landing, args.table, args.checkpoint,
+                                          max_files_per_trigger=args.max_files_per_trigger)
+        return {"status": "caught up", "hours": len(hours)}
     if args.command == "compact":
         return {"n_rows": rewrite.compact_hours(spark, args.table, args.staging)}
     if args.command == "publish":

@@ -18,7 +18,8 @@ from airstate.operators import aircraft, encounters, holding, hotspots, landing,
 from airstate.operators.decode import decode_payloads
 from airstate.operators.filters import filter_bounding_box, filter_dates_countries
 from airstate.plans import loads, rewrite, views
-from airstate.sources.landing_zone import write_landing
+from airstate.sources.landing_index import index_files
+from airstate.sources.landing_zone import scan_landing, write_landing
 from airstate.sources.state_table import copy_table, scan_state_table
 from airstate.sources.workspace import new_work_dir
 from airstate.streaming import jobs as sjobs
@@ -398,6 +399,14 @@ def backfill_hours(spark, d):
     return loads.backfill_hours(spark, _landing(spark, d), root, BACKFILL_START, BACKFILL_END)
 
 
+def late_rows_load(spark, d):
+    work, root = _table_copy(spark, d, "late_rows_load")
+    write_landing(_landing(spark, d), f"{work}/landing")
+    index_files(scan_landing(spark, f"{work}/landing"), f"{work}/index")
+    loads.load_late_rows(spark, f"{work}/index", root, BACKFILL_START, BACKFILL_END)
+    return scan_state_table(spark, root)
+
+
 def landing_table_audit(spark, d):
     _, root = _table_copy(spark, d, "landing_table_audit")
     landing_files = _landing(spark, d)
