@@ -99,7 +99,7 @@ def run(args, spark) -> dict:
     if args.command == "compact":
         return {"n_rows": rewrite.compact_hours(spark, args.table, args.staging)}
     if args.command == "publish":
-        out = views.publish_state_views(spark, args.table, spark.read.parquet(args.zones))
+        out = views.publish_state_views(spark, args.table, args.zones)
         return {r["view_name"]: r["n_rows"] for r in out.collect()}
     raise ValueError(args.command)
 

@@ -48,6 +48,12 @@ _BODY = r"regexp_extract(wkt, '^\\s*(?i:polygon)\\s*\\(\\s*\\((.*)\\)\\s*\\)\\s*
 _MATCHED = r"wkt rlike '^\\s*(?i:polygon)\\s*\\(\\s*\\((.*)\\)\\s*\\)\\s*$'"
 _RINGS = rf"split({_BODY}, '\\)\\s*,\\s*\\(')"
 
+# Vertices of a polygon without holes, the closing repeat included: arrays of numbers.
+WKT_POINTS_SQL = (
+    rf"CASE WHEN {_MATCHED} AND size({_RINGS}) = 1 THEN "
+    rf"transform(split(trim({_RINGS}[0]), '\\s*,\\s*'), p -> transform(split(trim(p), '\\s+'), x -> try_cast(x AS DOUBLE))) END"
+)
+
 
 def parse_wkt_columns() -> dict[str, Column]:
     """Columns ``problem`` and ``ring`` parsed from a ``wkt`` column.

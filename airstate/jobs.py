@@ -431,7 +431,7 @@ def incremental_hourly_aggregates(spark, d):
 
 def publish_state_views(spark, d):
     _, root = _table_copy(spark, d, "publish_state_views")
-    return views.publish_state_views(spark, root, _zones(spark, d))
+    return views.publish_state_views(spark, root, f"{d}/zones.parquet")
 
 
 def upsert_latest_positions(spark, d):
