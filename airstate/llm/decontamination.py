@@ -20,8 +20,11 @@ from airstate.llm.bit_maps import bit_map, marked
 from airstate.llm.text_hashing import ngram_hashes, slices, word_hashes
 from airstate.sources.workspace import new_work_dir
 
-#: Words of a seed.  Items of fewer words are too short to be told from common phrases, and match nothing.
-SEED_WORDS = 4
+#: Words of a seed, and of those of items shorter than ``SHORT_ITEM``: an edit now and then leaves these few longer runs.
+SEED_WORDS, SHORT_SEED_WORDS = 4, 3
+SHORT_ITEM = 30
+#: Items of fewer words can't be told from common phrases.  They match only a text that holds nothing else.
+LEAST_WORDS = 4
 #: Points of an alignment for an equal word, and against a different, missing or added one.
 EQUAL, AGAINST = 2, 1
 #: Share of an item's highest possible points from which on a text contains it.
@@ -43,13 +46,25 @@ def align(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
+def _seeds(words: np.ndarray) -> np.ndarray:
+    """What a text must share with an item for the two to be aligned."""
+    if len(words) < LEAST_WORDS:
+        return _whole(words)
+    return ngram_hashes(words, SHORT_SEED_WORDS if len(words) < SHORT_ITEM else SEED_WORDS).view(np.int64)
+
+
+def _whole(words: np.ndarray) -> np.ndarray:
+    """One seed that stands for a whole text of a few words, not for these words within others."""
+    return ~ngram_hashes(words, len(words)).view(np.int64) if len(words) else np.zeros(0, np.int64)
+
+
 def _items(items: DataFrame, id_col: str, text_col: str) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in slices(batch):
                 words, first = word_hashes(texts)
                 each = [words[a:b].view(np.int64) for a, b in zip(first[:-1], first[1:])]
-                seeds = [ngram_hashes(w.view(np.uint64), SEED_WORDS).view(np.int64) for w in each]
+                seeds = [_seeds(w.view(np.uint64)) for w in each]
                 yield pa.record_batch({"item": rows.column(0), "item_words": pa.array(each, pa.list_(pa.int64())), "seeds": pa.array(seeds, pa.list_(pa.int64()))})
 
     kind = items.schema[id_col].dataType.simpleString()
@@ -57,13 +72,22 @@ def _items(items: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def _hits(texts: pa.Array, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Words of all texts and each text's first, and where marked n-grams begin and what they are."""
+    """Words of all texts and each text's first, and where marked seeds begin and what they are."""
     words, first = word_hashes(texts)
-    grams = ngram_hashes(words, SEED_WORDS).view(np.int64)
-    at = np.flatnonzero(marked(bits, grams))
-    ends = first[np.searchsorted(first, at, side="right")]
-    at = at[at + SEED_WORDS <= ends]
-    return words, first, at, grams[at]
+    length = np.diff(first)
+    brief = [(first[t], _whole(words[first[t] : first[t + 1]])[0]) for t in np.flatnonzero((length > 0) & (length < LEAST_WORDS))]
+    places, seeds = [np.array([p for p, _ in brief], np.int64)], [np.array([s for _, s in brief], np.int64)]
+    known = marked(bits, seeds[0])
+    places[0], seeds[0] = places[0][known], seeds[0][known]
+    for width in (SHORT_SEED_WORDS, SEED_WORDS):
+        grams = ngram_hashes(words, width).view(np.int64)
+        at = np.flatnonzero(marked(bits, grams))
+        at = at[at + width <= first[np.searchsorted(first, at, side="right")]]
+        places.append(at)
+        seeds.append(grams[at])
+    at = np.concatenate(places)
+    order = np.argsort(at, kind="stable")
+    return words, first, at[order], np.concatenate(seeds)[order]
 
 
 def benchmark_matches(
@@ -74,7 +98,7 @@ def benchmark_matches(
     words up to the end of the match.
 
     Case (A-Z) and white space don't matter.  Null and empty texts and items
-    match nothing.  Rows that repeat an id are taken together: the best match
+    match nothing, items under ``LEAST_WORDS`` words only texts that hold nothing else.  Rows that repeat an id are taken together: the best match
     counts.  Other columns are not read.
     """
     spark = docs.sparkSession

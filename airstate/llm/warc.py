@@ -1,7 +1,7 @@
 """Metadata and plain-text records derived from WARC responses.
 
-For each response two records are written: ``metadata`` (title, status, links
-and the source's HTTP headers) and ``conversion`` (the page's text).  Both
+For each response a ``metadata`` record is written (title, status, links and the
+source's HTTP headers) and, if it is text, a ``conversion`` (the page's text).  Both
 name the response in WARC-Refers-To and keep its URI, date and digest, so
 that every derivative leads back to its source.
 """
@@ -14,11 +14,19 @@ import html
 import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+GZIP = b"\x1f\x8b"
+#: Compressed bytes that are unpacked at once.
+PIECE_BYTES = 1 << 16
+#: Bytes of derived records that are handed back to Spark at once.
+OUTPUT_BYTES = 8 << 20
+#: Types whose text stands between tags.
+_PAGES = ("text/html", "application/xhtml+xml")
+
 _HIDDEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|template|noscript)\b.*?(?:</\1\s*>|$)", re.S | re.I)
 _BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|article|section|header|footer|nav|title|body|blockquote|pre)\b[^>]*>", re.I)
 _TAG = re.compile(r"</?[a-zA-Z!?][^>]*>")
@@ -47,33 +55,89 @@ def _headers(head: bytes) -> list[tuple[str, str]]:
     return [(name.strip(), value.strip()) for name, colon, value in (line.partition(":") for line in lines) if colon]
 
 
-def unpack(data: bytes) -> bytes:
-    """The content of a file of gzip members; other data as it is.  A member cut short gives what it holds."""
-    out = []
-    while data[:2] == b"\x1f\x8b":
-        member = zlib.decompressobj(31)
+def unpack(data: bytes) -> Iterator[bytes]:
+    """The content of gzip members, a piece at a time; other data as it is.
+    Damaged or cut members give what they hold up to there."""
+    at, member = 0, None
+    if data[:2] != GZIP:
+        yield data
+    while at < len(data) and (member or data[at : at + 2] == GZIP):
+        member = member or zlib.decompressobj(31)
+        piece = data[at : at + PIECE_BYTES]
         try:
-            out.append(member.decompress(data))
+            yield member.decompress(piece)
         except zlib.error:
+            return
+        at += len(piece) - len(member.unused_data)
+        member = None if member.eof else member
+
+
+def parse_records(pieces: Iterable[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Headers (by lower-case name) and block of each record in WARC data given in
+    pieces of any length.  Only the record being read is held.  A damaged stretch is
+    skipped up to the next record; a block cut short by the end is left out."""
+    pieces, held = iter(pieces), bytearray()
+
+    def reaches(size: int) -> bool:
+        while len(held) < size:
+            piece = next(pieces, None)
+            if piece is None:
+                return False
+            held.extend(piece)
+        return True
+
+    def find(mark: bytes, at: int) -> int:
+        while (found := held.find(mark, at)) < 0:
+            at = max(at, len(held) - len(mark) + 1)
+            if not reaches(len(held) + 1):
+                break
+        return found
+
+    skip = 0
+    while (start := find(b"WARC/", skip)) >= 0:
+        del held[:start]
+        end = find(b"\r\n\r\n", 0)
+        if end < 0:
+            return
+        headers = {name.lower(): value for name, value in _headers(bytes(held[:end]))}
+        length = headers.get("content-length", "")
+        stop = end + 4 + int(length) if re.fullmatch("[0-9]{1,15}", length) else 0
+        if stop and reaches(stop):
+            yield headers, bytes(held[end + 4 : stop])
+            del held[:stop]
+            skip = 0
+        else:
+            skip = len(b"WARC/")
+
+
+def unchunk(body: bytes) -> bytes:
+    """The body behind a chunked transfer encoding; one already undone as it is."""
+    parts, at = [], 0
+    while (end := body.find(b"\r\n", at)) >= 0:
+        size = re.fullmatch(rb"[ \t]*([0-9a-fA-F]{1,15})[ \t]*(?:;.*)?", body[at:end])
+        if not size:
+            return b"".join(parts) if parts else body
+        at = end + 2 + int(size[1], 16)
+        parts.append(body[end + 2 : at])
+        if at == end + 2:
             break
-        data = member.unused_data
-    return b"".join(out) if out else data
+        at += 2
+    return b"".join(parts) if parts else body
 
 
-def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Headers (by lower-case name) and block of each record.  A damaged stretch
-    is skipped up to the next record; a block cut short by the end is left out."""
-    at = data.find(b"WARC/")
-    while at >= 0:
-        end = data.find(b"\r\n\r\n", at)
-        headers = {name.lower(): value for name, value in _headers(data[at:end])} if end >= 0 else {}
-        length = headers.get("content-length", "")
-        stop = end + 4 + int(length) if length.isdigit() else at + 5
-        if length.isdigit() and stop <= len(data):
-            yield headers, data[end + 4 : stop]
-        elif length.isdigit():
-            stop = at + 5
-        at = data.find(b"WARC/", stop)
+def _decompressed(body: bytes, coding: str) -> bytes | None:
+    """The body behind a content encoding, None where it can't be undone."""
+    if coding in ("", "identity"):
+        return body
+    if coding in ("gzip", "x-gzip"):
+        return b"".join(unpack(body))
+    if coding == "deflate":
+        for window in (15, -15):  # with and without the header that the standard asks for
+            try:
+                return zlib.decompressobj(window).decompress(body)
+            except zlib.error:
+                pass
+    return None
 
 
 def page_text(page: str) -> str:
@@ -83,14 +147,21 @@ def page_text(page: str) -> str:
 
 
 def derive(headers: dict[str, str], block: bytes) -> list[tuple[str, str, bytes, bytes]]:
-    """Type, id, block and whole record of the two derivatives of a response."""
+    """Type, id, block and whole record of a response's derivatives: metadata,
+    and a conversion if the body is text."""
     head, _, payload = block.partition(b"\r\n\r\n")
     fields = _headers(head)
-    charset = re.search(r"charset=[\"']?([\w-]+)", dict((n.lower(), v) for n, v in fields).get("content-type", ""), re.I)
+    named = {name.lower(): value for name, value in fields}
+    if "chunked" in named.get("transfer-encoding", "").lower():
+        payload = unchunk(payload)
+    kind = named.get("content-type", "text/html").partition(";")[0].strip().lower()
+    plain = _decompressed(payload, named.get("content-encoding", "").strip().lower()) if kind.startswith("text/") or kind in _PAGES else None
+    charset = re.search(r"charset=[\"']?([\w-]+)", named.get("content-type", ""), re.I)
     try:
-        page = payload.decode(charset[1] if charset else "utf-8", "replace")
+        text = (plain or b"").decode(charset[1] if charset else "utf-8", "replace")
     except LookupError:
-        page = payload.decode("utf-8", "replace")
+        text = (plain or b"").decode("utf-8", "replace")
+    page = text if kind in _PAGES else ""
     source = headers.get("warc-record-id", "")
     title = _TITLE.search(page)
     about = [("status", head.split(b"\r\n", 1)[0].decode("utf-8", "replace"))]
@@ -98,8 +169,11 @@ def derive(headers: dict[str, str], block: bytes) -> list[tuple[str, str, bytes,
     about += [("outlink", html.unescape("".join(m))) for m in _LINK.findall(page)]
     about += [(f"source-{name.lower()}", value) for name, value in fields]
     metadata = "".join(f"{name}: {_one_line(value)}\r\n" for name, value in about).encode()
+    made = [("metadata", metadata, "application/warc-fields")]
+    if plain is not None:
+        made.append(("conversion", (page_text(page) if kind in _PAGES else text).encode("utf-8", "replace"), "text/plain; charset=utf-8"))
     records = []
-    for kind, content, type_ in (("metadata", metadata, "application/warc-fields"), ("conversion", page_text(page).encode(), "text/plain; charset=utf-8")):
+    for kind, content, type_ in made:
         own = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{kind} {source}')}>"  # the same if a task runs again
         kept = [(name, headers[name.lower()]) for name in ("WARC-Target-URI", "WARC-Date") if name.lower() in headers]
         kept += [("WARC-Refers-To", source), ("X-Source-Payload-Digest", headers.get("warc-payload-digest") or digest(payload)), ("Content-Type", type_)]
@@ -108,25 +182,34 @@ def derive(headers: dict[str, str], block: bytes) -> list[tuple[str, str, bytes,
 
 
 def derivatives(files: DataFrame, content_col: str = "content") -> DataFrame:
-    """Two rows per response in WARC data, plain or compressed (one or more records a row,
-    as ``spark.read.format("binaryFile")`` gives them): ``warc_type``, ``record_id``,
-    ``refers_to``, ``target_uri``, the ``content`` as text, and the ``record`` to be written.
-
-    Records of other types, null, empty and unreadable data give no rows;
+    """The derivatives of each response in WARC data, plain or compressed (one or more
+    records a row, as ``spark.read.format("binaryFile")`` gives them): ``warc_type``,
+    ``record_id``, ``refers_to``, ``target_uri``, the ``content`` as text, and the
+    ``record`` to be written.
+
+    Every response has a metadata row.  Those whose body is text also have a conversion
+    row, made from the body with its transfer and content encodings (gzip, deflate)
+    undone.  Records of other types, null, empty and unreadable data give no rows;
     repeated responses are each converted, with equal ids.
     """
+    names = ["warc_type", "record_id", "refers_to", "target_uri", "content", "record"]
 
-    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["warc_type", "record_id", "refers_to", "target_uri", "content", "record"]
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             for data in batch.column(0):
-                rows = [
-                    (kind, own, headers.get("warc-record-id"), headers.get("warc-target-uri"), content.decode("utf-8", "replace"), record)
-                    for headers, block in parse_records(unpack(data.as_py() or b"")) if headers.get("warc-type") == "response"
-                    for kind, own, content, record in derive(headers, block)
-                ]
-                if rows:
-                    yield pa.record_batch([pa.array(c) for c in zip(*rows)], names)
-
-    # few rows a batch: a row may be a whole file
+                for headers, block in parse_records(unpack(data.as_py() or b"")):
+                    for kind, own, content, record in derive(headers, block) if headers.get("warc-type") == "response" else ():
+                        yield kind, own, headers.get("warc-record-id"), headers.get("warc-target-uri"), content.decode("utf-8", "replace"), record
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for row in rows(batches):
+            held.append(row)
+            size += len(row[-1])
+            if size >= OUTPUT_BYTES:
+                yield pa.record_batch([pa.array(c) for c in zip(*held)], names)
+                held, size = [], 0
+        if held:
+            yield pa.record_batch([pa.array(c) for c in zip(*held)], names)
+
     return files.select(content_col).mapInArrow(convert, "warc_type string, record_id string, refers_to string, target_uri string, content string, record binary")

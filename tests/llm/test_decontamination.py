@@ -59,3 +59,14 @@ def test_an_edited_copy_is_found_however_many_texts_hold_it(spark):
     got = benchmark_matches(docs, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
     assert sorted(r.doc_id for r in got) == list(range(0, 100, 5))
     assert {(r.score, r.end_word) for r in got} == {(27 / 30, 18)}
+
+
+def test_short_items(spark):
+    """Made-up leaks of an item of 12 words, a change after every third, and of one of two words."""
+    item = [f"s{i}" for i in range(12)]
+    edited = [w for i, x in enumerate(item) for w in ((x, "new") if i % 3 == 2 else (x,))]
+    texts = ["a b " + " ".join(edited) + " c d", "Forty\tTwo ", "it is forty two", "forty", "s0 s1 s2 and nothing more of it"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame([(1, " ".join(item)), (2, "forty two")], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): (r.score, r.end_word) for r in benchmark_matches(docs, bench).collect()}
+    assert got == {(0, 1): ((24 - 3) / 24, 17), (1, 2): (1, 2)}

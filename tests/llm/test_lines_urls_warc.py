@@ -1,5 +1,7 @@
 import gzip
 import random
+import time
+import zlib
 from collections import defaultdict
 
 from airstate.llm import warc
@@ -67,7 +69,7 @@ def test_derivatives_lead_back_to_the_response(spark):
     got = warc.derivatives(spark.createDataFrame(rows, "content binary")).collect()
     assert len(got) == 6 and {r.refers_to for r in got} == {"<urn:uuid:1>"} and len({r.record_id for r in got}) == 2
     for row in got:
-        (headers, content), = warc.parse_records(bytes(row.record))
+        (headers, content), = warc.parse_records([bytes(row.record)])
         assert headers["warc-type"] == row.warc_type and headers["warc-refers-to"] == "<urn:uuid:1>"
         assert headers["x-source-payload-digest"] == "sha1:ABC" and headers["warc-block-digest"] == warc.digest(content)
         assert content.decode() == row.content
@@ -75,3 +77,41 @@ def test_derivatives_lead_back_to_the_response(spark):
             assert row.content == "A & B\nOne\ntwo\nthree"
         else:
             assert "title: A & B" in row.content and "outlink: /x?a=1&b=2" in row.content and "source-x-own: yes" in row.content
+
+
+def test_encoded_bodies_and_other_types(spark):
+    page = "<title>T</title><p>" + "word " * 5000 + "é</p>"
+    raw = page.encode()
+    chunked = b"".join(b"%x;x=1\r\n%s\r\n" % (len(raw[i : i + 999]), raw[i : i + 999]) for i in range(0, len(raw), 999)) + b"0\r\n\r\n"
+    squeezed = gzip.compress(raw)
+    text = warc.page_text(page)
+    cases = [
+        (b"Content-Encoding: gzip", squeezed, text), (b"Content-Encoding: gzip", raw, text),  # some crawlers undo it and keep the header
+        (b"Content-Encoding: deflate", zlib.compress(raw), text), (b"Content-Encoding: deflate", zlib.compress(raw)[2:-4], text),
+        (b"Transfer-Encoding: chunked", chunked, text), (b"Transfer-Encoding: chunked", raw, text), (b"Transfer-Encoding: chunked", b"0\r\n\r\n", ""),
+        (b"Transfer-Encoding: chunked\r\nContent-Encoding: gzip", b"%x\r\n%s\r\n0\r\n\r\n" % (len(squeezed), squeezed), text),
+        (b"Content-Type: text/plain", b"1 < 2 > 0\n", "1 < 2 > 0\n"), (b"Content-Type: image/png", b"\x89PNG", None), (b"Content-Encoding: other", b"?", None),
+    ]
+    records = [warc.format_record("response", [("WARC-Record-ID", str(i))], b"HTTP/1.1 200 OK\r\n" + head + b"\r\n\r\n" + body) for i, (head, body, _) in enumerate(cases)]
+    whole = spark.createDataFrame([(gzip.compress(b"".join(records)),)], "content binary")
+    got = warc.derivatives(whole).collect()
+    assert sorted(int(r.refers_to) for r in got if r.warc_type == "metadata") == list(range(len(cases)))
+    assert {int(r.refers_to): r.content for r in got if r.warc_type == "conversion"} == {i: want for i, (*_, want) in enumerate(cases) if want is not None}
+
+
+def test_records_come_whole_from_pieces_of_any_length():
+    blocks = [random.Random(n).randbytes(n) + b"WARC/" for n in (0, 1, 700, 3)]
+    data = b"junk" + b"".join(warc.format_record("resource", [], b) for b in blocks) + b"WARC/1.1\r\nContent-Length: 999999\r\n\r\n" + warc.format_record("resource", [], b"last")
+    for size in (1, 7, 64, len(data)):
+        assert [b for _, b in warc.parse_records(data[i : i + size] for i in range(0, len(data), size))] == [*blocks, b"last"]
+
+
+def test_unpacking_takes_time_in_proportion_to_the_file():
+    def steps(n: int) -> float:
+        data = b"".join(gzip.compress(b"x" * 50) for _ in range(n))
+        start = time.process_time()
+        assert sum(map(len, warc.unpack(data))) == 50 * n
+        return time.process_time() - start
+
+    steps(1000)
+    assert steps(80_000) < 16 * steps(10_000)
