@@ -14,10 +14,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airstate.operators import aircraft, encounters, holding, hotspots, landing, legs, models, quality, registry, traffic, trajectory, zones
+from airstate.operators import aircraft, approaches, encounters, holding, hotspots, landing, legs, models, quality, registry, traffic, trajectory, zones
 from airstate.operators.decode import decode_payloads
 from airstate.operators.filters import filter_bounding_box, filter_dates_countries
-from airstate.plans import loads, rewrite, views
+from airstate.plans import loads, rewrite, trajectory_table, views
 from airstate.sources.landing_index import index_files
 from airstate.sources.landing_zone import scan_landing, write_landing
 from airstate.sources.state_table import copy_table, scan_state_table
@@ -244,6 +244,10 @@ def separation_conflicts(spark, d):
     return encounters.separation_conflicts(_states(spark, d))
 
 
+def closest_approaches(spark, d):
+    return approaches.closest_approaches(_states(spark, d))
+
+
 def encounter_groups(spark, d):
     return encounters.encounter_groups(encounters.separation_conflicts(_states(spark, d)))
 
@@ -399,6 +403,15 @@ def backfill_hours(spark, d):
     return loads.backfill_hours(spark, _landing(spark, d), root, BACKFILL_START, BACKFILL_END)
 
 
+def refresh_trajectories(spark, d, start: dt.datetime = dt.datetime(2026, 4, 5, 1, tzinfo=UTC), end: dt.datetime = dt.datetime(2026, 4, 5, 11, tzinfo=UTC)):
+    work, root = _table_copy(spark, d, "refresh_trajectories")
+    stored = f"{work}/trajectories"
+    trajectory_table.store_trajectories(scan_state_table(spark, root), stored)
+    loads.backfill_hours(spark, _landing(spark, d), root, start, end)
+    trajectory_table.refresh_trajectories(spark, root, stored, start, end)
+    return trajectory_table.scan_trajectories(spark, stored)
+
+
 def late_rows_load(spark, d):
     work, root = _table_copy(spark, d, "late_rows_load")
     write_landing(_landing(spark, d), f"{work}/landing")
