@@ -1,7 +1,7 @@
 """Runnable jobs: one function per published query, taking
 ``(spark, tables_dir)`` where ``tables_dir`` holds the input tables as
 Parquet (``state_vectors``, ``landing_files``, ``zones``, ``poll_boxes``,
-``aircraft_registry``, ``track_fixes``).
+``aircraft_registry``, ``aircraft_types``, ``track_fixes``).
 
 Jobs that write (loads, rewrites, streams) work on copies in a fresh folder
 under the session's checkpoint folder and return what they wrote, read back.
@@ -267,7 +267,7 @@ def on_ground_inference(spark, d):
 
 
 def aircraft_category_inference(spark, d):
-    fit = models.aircraft_category_inference(_states(spark, d), _registry(spark, d))
+    fit = models.aircraft_category_inference(_states(spark, d), _registry(spark, d), read_table(spark, d, "aircraft_types"))
     _report(spark, "aircraft_category_inference", "holdout_accuracy", fit.holdout_accuracy)
     return fit.predictions
 

@@ -16,17 +16,18 @@ from pyspark.sql import functions as F
 
 from airstate.operators.graph import connected_components
 
-# Grid cell size (degrees) and the quantile of cell counts a cell must reach.
+# Grid cell size (degrees).  A cell is dense if its count reaches this quantile of
+# all cells' counts and this multiple of their mean, whatever the size of the table.
 HOTSPOT_CELL_DEG = 0.05
 HOTSPOT_QUANTILE = 0.95
-HOTSPOT_MIN_ROWS = 20
+HOTSPOT_TIMES_MEAN = 1.5
 
 
 def hotspot_clusters(
     states: DataFrame,
     cell_deg: float = HOTSPOT_CELL_DEG,
     quantile: float = HOTSPOT_QUANTILE,
-    min_rows: int = HOTSPOT_MIN_ROWS,
+    times_mean: float = HOTSPOT_TIMES_MEAN,
 ) -> DataFrame:
     """One row per hotspot: id, cells, rows, distinct aircraft, centre,
     bounds and mean altitude of its airborne positions."""
@@ -41,8 +42,9 @@ def hotspot_clusters(
         F.floor(F.col("longitude") / cell_deg).cast("long").alias("cx"),
     )
     cells = air.groupBy("cy", "cx").agg(F.count(F.lit(1)).alias("n"))
-    threshold = cells.agg(F.percentile_approx("n", quantile, 10000).alias("t")).first()["t"] or 0
-    dense = cells.where(F.col("n") >= max(int(threshold), min_rows)).select(
+    usual = cells.agg(F.percentile_approx("n", quantile, 10000), F.avg("n")).first()
+    threshold = max(usual[0] or 0, times_mean * (usual[1] or 0))
+    dense = cells.where(F.col("n") >= threshold).select(
         F.concat_ws(":", "cy", "cx").alias("cell"), "cy", "cx"
     ).cache()
     # Edges between dense cells that touch (including diagonally); each cell

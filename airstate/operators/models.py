@@ -14,8 +14,7 @@ from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassi
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airstate.functions.geo import haversine_m
@@ -24,6 +23,9 @@ from airstate.schema import PLACEHOLDER_ICAO24
 
 log = logging.getLogger(__name__)
 
+#: Flights within an area of this size share the airports that they may be bound for, degrees.
+DESTINATION_AREA_DEG = 2.0
+
 
 def _with_flags(df: DataFrame, cols: list[str], fill: float = 0.0) -> tuple[DataFrame, list[str]]:
     """Each feature as (value or ``fill``, 1.0 when missing)."""
@@ -69,13 +71,6 @@ def on_ground_inference(states: DataFrame, max_depth: int = 8) -> Fitted:
     return Fitted(preds, acc)
 
 
-# Category of each aircraft type designator found in the registry.
-TYPE_CATEGORY = {
-    "JX20": "airliner", "JX21": "airliner", "BZ38": "airliner", "BZ78": "airliner", "CL35": "airliner",
-    "RJ90": "regional", "EM75": "regional", "TP72": "regional",
-    "LG90": "light", "SR22": "light", "PC12": "light",
-    "HE35": "rotorcraft", "HE45": "rotorcraft",
-}
 CATEGORIES = ["airliner", "regional", "light", "rotorcraft"]
 
 
@@ -107,15 +102,14 @@ def flight_profile(states: DataFrame) -> DataFrame:
 PROFILE_FEATURES = ["ground_share", "alt_p50", "alt_p90", "vel_p50", "vel_p90", "vrate_p90", "alt_max"]
 
 
-def aircraft_category_inference(states: DataFrame, registry: DataFrame) -> Fitted:
+def aircraft_category_inference(states: DataFrame, registry: DataFrame, types: DataFrame) -> Fitted:
     """Category of airframes absent from the registry, learned from how the
-    registered ones fly (random forest over flight profiles)."""
+    registered ones fly (random forest over flight profiles).  ``types`` gives
+    the category of each type_code."""
     prof = flight_profile(states)
     cur = registry_current(registry).select(F.col("icao24").alias("addr"), "type_code")
-    mapping = F.create_map(*[F.lit(x) for kv in TYPE_CATEGORY.items() for x in kv])
-    labelled = prof.join(cur.where(F.col("type_code").isNotNull()), "addr").withColumn(
-        "category", mapping[F.col("type_code")]
-    ).where(F.col("category").isNotNull())
+    category = types.where(F.col("category").isin(CATEGORIES)).select("type_code", "category")
+    labelled = prof.join(cur.join(category, "type_code"), "addr")
     cat_index = F.create_map(*[F.lit(x) for i, c in enumerate(CATEGORIES) for x in (c, float(i))])
     x, feats = _with_flags(labelled.withColumn("label", cat_index[F.col("category")]), PROFILE_FEATURES, -1.0)
     va = VectorAssembler(inputCols=feats, outputCol="features")
@@ -143,51 +137,78 @@ def aircraft_category_inference(states: DataFrame, registry: DataFrame) -> Fitte
     return Fitted(preds, acc)
 
 
-def arrival_time_prediction(segments_rows: DataFrame, dest: DataFrame, airports: DataFrame) -> Fitted:
-    """Predict remaining flight time to the destination airport.
+def _bearing(lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> Column:
+    """Course from one point to another, degrees clockwise from north."""
+    p1, p2, dl = F.radians(lat1), F.radians(lat2), F.radians(lon2 - lon1)
+    return F.degrees(F.atan2(F.sin(dl) * F.cos(p2), F.cos(p1) * F.sin(p2) - F.sin(p1) * F.cos(p2) * F.cos(dl)))
+
 
-    ``segments_rows``: airborne fixes with (icao24, segment_num,
-    time_position, longitude, latitude, baro_altitude, velocity,
-    vertical_rate, true_track); ``dest``: per segment its destination
-    airport and arrival time (completed flights); ``airports``: zone_id and
-    centre.  A random-forest regressor learns remaining seconds from
-    distance to the airport, closing speed, altitude and climb rate on
-    completed flights (held out by address hash) and predicts the arrival
-    time from every airborne fix, returned next to the actual arrival.
+def likely_destination(fixes: DataFrame, known: DataFrame, airports: DataFrame) -> DataFrame:
+    """Each fix with the airport its flight is likely bound for, judged by the track so far.
+
+    ``known`` holds (icao24, segment_num, zone_id) of flights whose destination
+    was seen.  The airports that such flights reached from the same area come into
+    question; of these, the one that lies most nearly on the course flown since the
+    flight's previous fix is taken (on its reported track at the first one).  Fixes
+    in areas that no such flight has crossed are left out, and fixes of one flight
+    at the same time count once.
+    """
+    lon, lat = F.col("longitude"), F.col("latitude")
+    area = [F.floor(c / DESTINATION_AREA_DEG) for c in (lat, lon)]
+    fixes = fixes.withColumns({"_ay": area[0], "_ax": area[1]})
+    reached = fixes.join(known, ["icao24", "segment_num"]).select("_ay", "_ax", "zone_id").distinct()
+
+    flight = Window.partitionBy("icao24", "segment_num").orderBy("time_position", "latitude", "longitude")
+    before_lon, before_lat = F.lag("longitude").over(flight), F.lag("latitude").over(flight)
+    moved = (before_lon != lon) | (before_lat != lat)
+    x = fixes.withColumn("_course", F.when(moved, _bearing(before_lon, before_lat, lon, lat)).otherwise(F.col("true_track")))
+
+    x = x.join(reached.join(airports, "zone_id"), ["_ay", "_ax"])
+    bearing = _bearing(lon, lat, F.col("c_lon"), F.col("c_lat"))
+    x = x.withColumns({
+        "off_course": F.abs(F.pmod(F.col("_course") - bearing + 180, F.lit(360.0)) - 180),
+        "dist_m": haversine_m(lon, lat, F.col("c_lon"), F.col("c_lat")),
+        "closing_mps": F.col("velocity") * F.cos(F.radians(F.col("_course") - bearing)),
+    })
+    kept = ["off_course", "dist_m", "zone_id", "closing_mps", "baro_altitude", "velocity", "vertical_rate"]
+    best = x.groupBy("icao24", "segment_num", "time_position").agg(F.min(F.struct(*kept)).alias("_best"))
+    return best.select("icao24", "segment_num", "time_position", "_best.*")
+
+
+def arrival_time_prediction(fixes: DataFrame, arrivals: DataFrame, airports: DataFrame) -> Fitted:
+    """Predict when flights arrive, from what is known while they are in the air.
+
+    ``fixes``: airborne fixes with (icao24, segment_num, time_position,
+    longitude, latitude, baro_altitude, velocity, vertical_rate, true_track);
+    ``arrivals``: destination and arrival time of the flights that have arrived;
+    ``airports``: zone_id and centre.
+
+    Neither the destination nor anything after a fix is used to predict from it:
+    the destination is inferred by ``likely_destination``.  A random forest learns
+    the remaining time from four fifths of the arrived flights.  Returned are the
+    flights it did not learn from: those that have not arrived, with a null
+    ``arrival_time``, and the other arrived ones, whose mean absolute error in
+    seconds comes with the predictions.
     """
-    fx = segments_rows.join(dest, ["icao24", "segment_num"]).join(airports, "zone_id")
-    dist = haversine_m(F.col("longitude"), F.col("latitude"), F.col("c_lon"), F.col("c_lat"))
-    brg = F.degrees(
-        F.atan2(
-            F.sin(F.radians(F.col("c_lon") - F.col("longitude"))) * F.cos(F.radians(F.col("c_lat"))),
-            F.cos(F.radians(F.col("latitude"))) * F.sin(F.radians(F.col("c_lat")))
-            - F.sin(F.radians(F.col("latitude"))) * F.cos(F.radians(F.col("c_lat")))
-            * F.cos(F.radians(F.col("c_lon") - F.col("longitude"))),
-        )
-    )
-    closing = F.col("velocity") * F.cos(F.radians(F.col("true_track") - brg))
-    fx = fx.withColumns({"dist_m": dist, "closing_mps": closing})
-    fx = fx.withColumn(
-        "naive_s", F.when(F.col("closing_mps") > 1, F.col("dist_m") / F.col("closing_mps"))
-    )
-    feats = ["dist_m", "closing_mps", "baro_altitude", "velocity", "vertical_rate", "naive_s"]
-    x, names = _with_flags(fx, feats, -1.0)
-    va = VectorAssembler(inputCols=names, outputCol="features")
-    x = va.transform(x).withColumn(
-        "label", (F.unix_seconds("arrival_time") - F.unix_seconds("time_position")).cast("double")
-    )
-    # Materialised once: the boosting rounds each pass over the training set.
-    train = x.where(F.col("label") > 0).persist(StorageLevel.MEMORY_AND_DISK)
     held = F.pmod(F.xxhash64("icao24"), F.lit(5)) == 0
-    model = RandomForestRegressor(numTrees=24, maxDepth=8, seed=5).fit(train.where(~held))
-    err = model.transform(train.where(held)).agg(F.avg(F.abs(F.col("prediction") - F.col("label"))).alias("mae")).first()
-    mae = float(err["mae"]) if err["mae"] is not None else float("nan")
+    x = likely_destination(fixes, arrivals.where(~held).select("icao24", "segment_num", "zone_id"), airports)
+    x = x.join(arrivals.select("icao24", "segment_num", "arrival_time"), ["icao24", "segment_num"], "left")
+    x = x.where("arrival_time IS NULL OR time_position < arrival_time")
+    x = x.withColumn("naive_s", F.when(F.col("closing_mps") > 1, F.col("dist_m") / F.col("closing_mps")))
+    x, names = _with_flags(x, ["dist_m", "off_course", "closing_mps", "baro_altitude", "velocity", "vertical_rate", "naive_s"], -1.0)
+    label = (F.unix_seconds("arrival_time") - F.unix_seconds("time_position")).cast("double")
+    # Written once: every level of the trees passes over the training rows.
+    x = x.withColumn("label", label).checkpoint()
+    assembler = VectorAssembler(inputCols=names, outputCol="features")
+    model = RandomForestRegressor(numTrees=24, maxDepth=8, seed=5).fit(assembler.transform(x.where(~held & F.col("label").isNotNull())))
+    scored = model.transform(assembler.transform(x.where(held | F.col("label").isNull())))
+    mae = scored.agg(F.avg(F.abs(F.col("prediction") - F.col("label")))).first()[0]
+    mae = float("nan") if mae is None else float(mae)
     log.info("arrival model: held-out mean absolute error %.0f s", mae)
-    scored = model.transform(train)
+    remaining = F.greatest(F.col("prediction"), F.lit(0.0)).cast("long")
     preds = scored.select(
-        "icao24", "segment_num", "zone_id", "time_position",
-        (F.col("dist_m") / 1000).alias("distance_km"),
-        F.timestamp_seconds(F.unix_seconds("time_position") + F.greatest(F.col("prediction"), F.lit(0.0)).cast("long")).alias("predicted_arrival"),
+        "icao24", "segment_num", "zone_id", "time_position", (F.col("dist_m") / 1000).alias("distance_km"), "closing_mps",
+        F.timestamp_seconds(F.unix_seconds("time_position") + remaining).alias("predicted_arrival"),
         "arrival_time",
     )
     return Fitted(preds, mae)

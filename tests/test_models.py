@@ -1,6 +1,8 @@
 """Learned fill-ins meet their quality bars on the sample tables."""
 
-from airstate.operators import hotspots, models
+import pytest
+
+from airstate.operators import hotspots, models, trajectory
 from tests.conftest import data_dir
 
 
@@ -17,13 +19,31 @@ def test_ground_flag_model_is_accurate(spark):
 def test_category_model_labels_unregistered_airframes(spark):
     d = data_dir("sf0.01")
     fit = models.aircraft_category_inference(
-        spark.read.parquet(f"{d}/state_vectors.parquet"), spark.read.parquet(f"{d}/aircraft_registry.parquet")
+        *[spark.read.parquet(f"{d}/{t}.parquet") for t in ("state_vectors", "aircraft_registry", "aircraft_types")]
     )
     cats = {r["category"] for r in fit.predictions.collect()}
     assert cats <= set(models.CATEGORIES) and fit.holdout_accuracy >= 0.8
 
 
-def test_hotspots_cover_dense_cells(spark):
-    states = spark.read.parquet(f"{data_dir('sf0.01')}/state_vectors.parquet")
-    h = hotspots.hotspot_clusters(states, min_rows=5).collect()
-    assert h and all(r["n_rows"] >= 5 and r["lon_min"] <= r["center_lon"] <= r["lon_max"] for r in h)
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_hotspots_cover_dense_cells(spark, scale):
+    states = spark.read.parquet(f"{data_dir(scale)}/state_vectors.parquet")
+    h = hotspots.hotspot_clusters(states).collect()
+    assert h and all(r["n_rows"] >= 2 and r["lon_min"] <= r["center_lon"] <= r["lon_max"] for r in h)
+
+
+def test_arrivals_are_predicted_for_flights_still_in_the_air(spark):
+    d = data_dir("sf0.01")
+    states, zones = (spark.read.parquet(f"{d}/{t}.parquet") for t in ("state_vectors", "zones"))
+    fit = models.arrival_time_prediction(*trajectory.flight_arrivals(states, zones))
+    rows = fit.predictions.toPandas()
+    last = rows[rows.arrival_time.isna()].time_position.max()
+    end = states.selectExpr("max(time_position)").first()[0]
+    assert (end - last.to_pydatetime()).total_seconds() < 3600
+    assert (rows.predicted_arrival >= rows.time_position.dt.floor("s")).all()
+
+    arrived = rows[rows.arrival_time.notna() & (rows.closing_mps > 1)]
+    left = (arrived.arrival_time - arrived.time_position).dt.total_seconds()
+    learned = ((arrived.predicted_arrival - arrived.time_position).dt.total_seconds() - left).abs().mean()
+    by_speed = (arrived.distance_km * 1000 / arrived.closing_mps - left).abs()
+    assert len(arrived) > 500 and learned < by_speed.mean()
