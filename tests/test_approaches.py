@@ -4,7 +4,9 @@ import datetime as dt
 import random
 
 import numpy as np
+import pyarrow as pa
 
+from airstate.operators import approaches
 from airstate.operators.approaches import closest_approaches
 
 KIND = "icao24 string, time_position timestamp, longitude double, latitude double, baro_altitude double, on_ground boolean"
@@ -97,3 +99,22 @@ def test_a_crossing_between_polls_is_found(spark):
 
 def test_no_rows_no_approaches(spark):
     assert closest_approaches(spark.createDataFrame([], KIND)).count() == 0
+
+
+def test_legs_are_dealt_to_few_groups(spark):
+    """What is shuffled stays near the number of legs, however dense the traffic is."""
+    legs = approaches.flight_legs_in_air(spark.createDataFrame([r for r in made_up(1, 3.0, 45.0) if r[1]], KIND))
+    assert 0 < approaches._dealt(legs, approaches.SEPARATION_M).count() <= 4 * legs.count()
+
+
+def test_pairs_compared_in_blocks(monkeypatch):
+    """Made-up aircraft all in one place: the pairs don't depend on how many are compared at once."""
+    n = 40
+    even = {c: np.zeros(n) for c in ("alt", "lon_s", "lat_s", "alt_s")}
+    place = {"start": np.zeros(n), "end": np.full(n, 90.0), "lon": np.linspace(1, 1.01, n), "lat": np.full(n, 45.0)}
+    table = pa.table({"icao24": [f"a{k:02d}" for k in range(n)], **place, **even})
+    found = []
+    for block in (1_000_000, 7):
+        monkeypatch.setattr(approaches, "_BLOCK", block)
+        found.append(approaches._group_search(9260.0, 300.0)((pa.scalar(0), pa.scalar(11)), table).to_pylist())
+    assert found[0] == found[1] and len(found[0]) == n * (n - 1) // 2
