@@ -20,8 +20,14 @@ def row_copies(states: DataFrame) -> DataFrame:
 
 
 def duplicate_vectors(states: DataFrame) -> DataFrame:
-    """Rows that occur at least twice, with their number of copies."""
-    return row_copies(states).where(F.col("n_copies") >= 2)
+    """Rows that occur at least twice, with their number of copies.
+
+    Nearly all rows occur once, so grouping whole rows would hold most of the
+    table in memory.  Only rows that share their hash with another are grouped.
+    """
+    hashed = states.withColumn("_row", F.xxhash64(*STATE_COLUMNS))
+    shared = hashed.groupBy("_row").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_row")
+    return row_copies(hashed.join(shared, "_row", "left_semi")).where(F.col("n_copies") >= 2)
 
 
 DUPLICATE_VECTORS_SQL = (

@@ -3,12 +3,14 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from airstate import jobs
+from airstate.operators import quality
 from airstate.operators.decode import decode_payloads
 from airstate.operators.quality import audit_hours
 from airstate.plans import loads, rewrite
-from airstate.schema import PARTITION_COLUMNS, STATE_COLUMNS
+from airstate.schema import PARTITION_COLUMNS, STATE_COLUMNS, STATE_SCHEMA
 from airstate.sources.landing_zone import write_landing
 from airstate.sources.state_table import scan_state_table
 from tests.builders import scenario, ts
@@ -65,3 +67,18 @@ def test_load_jobs_match_sql(spark, scale):
     folder = data_dir(scale)
     assert_same(jobs.hour_folder_load(spark, folder), duck(folder).execute(loads.HOUR_FOLDER_LOAD_SQL).df())
     assert_same(jobs.landing_table_audit(spark, folder), duck(folder).execute(loads.LANDING_TABLE_AUDIT_SQL).df())
+
+
+def test_only_rows_with_a_copy_are_grouped_whole(spark, monkeypatch):
+    """Made-up rows: 50 different ones, of which one comes three times and one twice."""
+    row = [F.lit(None).cast(f.dataType).alias(f.name) for f in STATE_SCHEMA if f.name != "icao24"]
+    once = spark.range(50).select(F.col("id").cast("string").alias("icao24"), *row)
+    states, grouped, copies = once.unionByName(once.where("icao24 in ('7', '8')")).unionByName(once.where("icao24 = '7'")), [], quality.row_copies
+
+    def watched(rows):
+        grouped.append(rows.count())
+        return copies(rows)
+
+    monkeypatch.setattr(quality, "row_copies", watched)
+    assert {(r.icao24, r.n_copies) for r in quality.duplicate_vectors(states).collect()} == {("7", 3), ("8", 2)}
+    assert grouped == [5]
