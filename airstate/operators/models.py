@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from airstate.functions.geo import haversine_m
 from airstate.operators.registry import normalise_address, registry_current
+from airstate.plans.sizing import broadcast_if_small
 from airstate.schema import PLACEHOLDER_ICAO24
 
 log = logging.getLogger(__name__)
@@ -26,6 +27,9 @@ log = logging.getLogger(__name__)
 #: Flights within an area of this size share the airports that they may be bound for, degrees.
 DESTINATION_AREA_DEG = 2.0
 
+#: Pairs of such an area and an airport that are sent to every executor, some 60 bytes each.
+MAX_BROADCAST_PAIRS = 1_000_000
+
 
 def _with_flags(df: DataFrame, cols: list[str], fill: float = 0.0) -> tuple[DataFrame, list[str]]:
     """Each feature as (value or ``fill``, 1.0 when missing)."""
@@ -156,14 +160,18 @@ def likely_destination(fixes: DataFrame, known: DataFrame, airports: DataFrame)
     lon, lat = F.col("longitude"), F.col("latitude")
     area = [F.floor(c / DESTINATION_AREA_DEG) for c in (lat, lon)]
     fixes = fixes.withColumns({"_ay": area[0], "_ax": area[1]})
-    reached = fixes.join(known, ["icao24", "segment_num"]).select("_ay", "_ax", "zone_id").distinct()
+    crossed = fixes.select("icao24", "segment_num", "_ay", "_ax").distinct()
+    reached = crossed.join(known, ["icao24", "segment_num"]).select("_ay", "_ax", "zone_id").distinct()
+    # Broadcast, so that a fix meets its airports where the flight's fixes lie in order: the best
+    # one is then found in passing, and the many pairs are neither moved nor sorted.
+    nearby = broadcast_if_small(reached.join(airports, "zone_id"), MAX_BROADCAST_PAIRS)
 
     flight = Window.partitionBy("icao24", "segment_num").orderBy("time_position", "latitude", "longitude")
     before_lon, before_lat = F.lag("longitude").over(flight), F.lag("latitude").over(flight)
     moved = (before_lon != lon) | (before_lat != lat)
     x = fixes.withColumn("_course", F.when(moved, _bearing(before_lon, before_lat, lon, lat)).otherwise(F.col("true_track")))
 
-    x = x.join(reached.join(airports, "zone_id"), ["_ay", "_ax"])
+    x = x.join(nearby, ["_ay", "_ax"])
     bearing = _bearing(lon, lat, F.col("c_lon"), F.col("c_lat"))
     x = x.withColumns({
         "off_course": F.abs(F.pmod(F.col("_course") - bearing + 180, F.lit(360.0)) - 180),

@@ -1,9 +1,13 @@
 """Learned fill-ins meet their quality bars on the sample tables."""
 
+import re
+
 import pytest
 
 from airstate.operators import hotspots, models, trajectory
+from tests.builders import ts
 from tests.conftest import data_dir
+from tests.test_plans import plan
 
 
 def test_ground_flag_model_is_accurate(spark):
@@ -47,3 +51,20 @@ def test_arrivals_are_predicted_for_flights_still_in_the_air(spark):
     learned = ((arrived.predicted_arrival - arrived.time_position).dt.total_seconds() - left).abs().mean()
     by_speed = (arrived.distance_km * 1000 / arrived.closing_mps - left).abs()
     assert len(arrived) > 500 and learned < by_speed.mean()
+
+
+def test_airports_meet_fixes_without_moving_the_pairs(spark):
+    """Made-up flights: two past one area, of which one arrived at each of two airports."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        columns = "icao24 string, segment_num int, time_position timestamp, longitude double, latitude double, baro_altitude double, velocity double, vertical_rate double, true_track double"
+        fixes = spark.createDataFrame(
+            [(k, 1, ts(2026, 4, 5, 1, m), 2.0 + m / 100, 45.0, 3000.0, 200.0, 0.0, 90.0) for k in "abc" for m in (0, 10, 20)], columns
+        )
+        known = spark.createDataFrame([("a", 1, "east"), ("b", 1, "north")], "icao24 string, segment_num int, zone_id string")
+        airports = spark.createDataFrame([("east", 4.0, 45.0), ("north", 2.0, 48.0)], "zone_id string, c_lon double, c_lat double")
+        found = models.likely_destination(fixes, known, airports)
+        assert not re.search(r"hashpartitioning\(_ay#\d+L?, _ax#\d+L?, \d+\)", plan(found))
+        assert {(r.icao24, r.zone_id) for r in found.collect()} == {(k, "east") for k in "abc"} and found.count() == 9
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
