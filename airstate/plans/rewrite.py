@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from airstate.operators.aircraft import newest_per_address
 from airstate.operators.quality import with_problems
+from airstate.plans.sizing import in_pieces
 from airstate.schema import PARTITION_COLUMNS as YMDH
 from airstate.schema import STATE_COLUMNS
 from airstate.sources.state_table import scan_state_table, write_partitioned
@@ -16,15 +17,15 @@ from airstate.sources.state_table import scan_state_table, write_partitioned
 MAX_ROWS_PER_FILE = 3_000_000
 
 
+# Larger than any file of MAX_ROWS_PER_FILE rows: such a file is one row group,
+# which Spark reads in one task.
+_WHOLE_FILE_BYTES = 512 * 1024 * 1024
+
+
 def _in_pieces(states: DataFrame, max_rows: int) -> DataFrame:
-    """One shuffle that gives each hour a task of its own, and an hour of more
-    than ``max_rows`` rows as many as it needs.  Equal rows stay together."""
-    n = states.groupBy(*YMDH).agg(F.ceil(F.count(F.lit(1)) / max_rows).alias("_pieces")).where("_pieces > 1")
-    large = n.select(*[F.col(c).alias(f"_{c}") for c in YMDH], "_pieces")
-    same_hour = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in YMDH]
-    piece = F.coalesce(F.pmod(F.xxhash64(*[F.col(c) for c in STATE_COLUMNS]), F.col("_pieces")), F.lit(0))
-    placed = states.select(*STATE_COLUMNS).join(large, same_hour, "left").select(*STATE_COLUMNS, piece.alias("_piece"))
-    return placed.repartition(*YMDH, "_piece")
+    """The rows dealt out by hour, an hour of more than ``max_rows`` rows in
+    several pieces.  Equal rows stay together."""
+    return in_pieces(states.select(*STATE_COLUMNS), YMDH, STATE_COLUMNS, max_rows)
 
 
 def dedupe_table(states: DataFrame, root: str, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> None:
@@ -53,15 +54,22 @@ def compact_hours(spark: SparkSession, root: str, staging: str, max_rows_per_fil
     Returns the number of rows.
     """
     table = scan_state_table(spark, root)
-    _in_pieces(table, max_rows_per_file).drop("_piece").write.mode("errorifexists").partitionBy(*YMDH).parquet(staging)
+    (
+        _in_pieces(table, max_rows_per_file)
+        .drop("_piece")
+        .write.mode("errorifexists")
+        .option("parquet.block.size", _WHOLE_FILE_BYTES)
+        .partitionBy(*YMDH)
+        .parquet(staging)
+    )
     compacted = scan_state_table(spark, staging)
     before, after = _contents(table), _contents(compacted)
     if before != after:
         raise RuntimeError(f"compaction of {root} changed its rows: {before} -> {after}")
+    # Each staged file is read whole by one task and written as it is, without another shuffle.
     (
-        _in_pieces(compacted, max_rows_per_file)
-        .drop("_piece")
-        .write.mode("overwrite")
+        compacted.write.mode("overwrite")
+        .option("maxRecordsPerFile", max_rows_per_file)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*YMDH)
         .parquet(root)

@@ -82,3 +82,17 @@ def test_only_rows_with_a_copy_are_grouped_whole(spark, monkeypatch):
     monkeypatch.setattr(quality, "row_copies", watched)
     assert {(r.icao24, r.n_copies) for r in quality.duplicate_vectors(states).collect()} == {("7", 3), ("8", 2)}
     assert grouped == [5]
+
+
+def test_compaction_deals_the_table_out_once(spark, tmp_path, monkeypatch):
+    dealt, in_pieces = [], rewrite._in_pieces
+    monkeypatch.setattr(rewrite, "_in_pieces", lambda rows, n: dealt.append(n) or in_pieces(rows, n))
+    states = spark.read.parquet(f"{data_dir('sf0.001')}/state_vectors.parquet")
+    root = f"{tmp_path}/table"
+    states.repartition(3).write.partitionBy(*PARTITION_COLUMNS).parquet(root)
+    rewrite.compact_hours(spark, root, f"{tmp_path}/staging", max_rows_per_file=5)
+    assert dealt == [5]
+    files = scan_state_table(spark, root).groupBy("_metadata.file_path").count()
+    assert files.agg(F.max("count")).first()[0] <= 5
+    table = scan_state_table(spark, root).select(*states.columns)
+    assert table.exceptAll(states).isEmpty() and states.exceptAll(table).isEmpty()
