@@ -2,13 +2,12 @@
 
 A reload of one hour can renumber every later row of an address.  The table
 therefore stores only what a row's own hour decides: its number and previous
-point among the rows of its address whose position is of that hour.  A second
-table has one row per address and hour, with the number of rows and the last
-one.  Reading joins the two, which gives the numbers along whole histories; an
-update writes the hours it touches and no others.
+point among the rows of its address whose position is of that hour, and whether
+it is the last of them.  The last rows tell how many rows each address has in
+each hour, which gives the numbers along whole histories when the table is read;
+an update writes the hours it touches and no others.
 
-    points/position_hour=H   trajectory rows, numbered within the hour
-    ends/position_hour=H     per address: rows, last row, hours of the state table that they came from
+    position_hour=H     trajectory rows, numbered within the hour
 
 Hours count from 1970.  An hour that loses its last row keeps one row without an
 address group, as a dynamic overwrite leaves hours alone for which it gets no rows.
@@ -18,13 +17,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airstate.operators.filters import filter_has_position_time
-from airstate.operators.sequence import across_buckets, bucket_ends, with_buckets, within_buckets
+from airstate.operators.sequence import across_buckets, with_buckets, within_buckets
 from airstate.operators.trajectory import FLIGHT_TRAJECTORIES_SQL, PREVIOUS_POINT, TRAJECTORY_COLUMNS, full_order
 from airstate.plans.loads import BACKFILLED
+from airstate.plans.rewrite import MAX_ROWS_PER_FILE
+from airstate.plans.sizing import in_pieces
 from airstate.schema import PARTITION_COLUMNS as YMDH
 from airstate.sources.state_table import scan_state_table
 
@@ -40,32 +41,35 @@ def _row_hour() -> Column:
     return _hour_key(*[F.col(c) for c in YMDH])
 
 
-def _write(numbered: DataFrame, ends: DataFrame, root: str) -> None:
-    for part, rows in (("points", numbered), ("ends", ends)):
-        (
-            rows.withColumnRenamed("_b", _HOUR).hint("rebalance", _HOUR)
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(_HOUR).parquet(f"{root}/{part}")
-        )
+def _numbered(rows: DataFrame) -> DataFrame:
+    """``rows`` numbered within their position hours.
 
-
-def _numbered_and_ends(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    Dealt out by hour, so that the shuffle that brings the rows of an address
+    together also leaves few files to each hour."""
     x = with_buckets(rows.select(*TRAJECTORY_COLUMNS), "icao24", full_order())
-    ends = bucket_ends(x, full_order(), PREVIOUS_POINT)
-    sources = x.groupBy("_k", "_b").agg(F.collect_set(_row_hour()).alias("_sources"))
-    return within_buckets(x, full_order(), PREVIOUS_POINT), ends.join(sources, ["_k", "_b"])
+    x = in_pieces(x, ["_b"], ["_k"], MAX_ROWS_PER_FILE)
+    group = ("_b", "_piece", "_k")
+    following = F.lead(F.lit(1)).over(Window.partitionBy(*group).orderBy(*full_order()))
+    return within_buckets(x, full_order(), PREVIOUS_POINT, by=group).withColumn("_last", following.isNull()).drop("_piece")
+
+
+def _write(numbered: DataFrame, root: str) -> None:
+    (
+        numbered.withColumnRenamed("_b", _HOUR)
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(_HOUR).parquet(root)
+    )
 
 
 def store_trajectories(states: DataFrame, root: str) -> None:
     """Store the trajectories of ``states`` as a new table."""
-    _write(*_numbered_and_ends(filter_has_position_time(states)), root)
+    _write(_numbered(filter_has_position_time(states)), root)
 
 
 def scan_trajectories(spark: SparkSession, root: str) -> DataFrame:
     """The stored trajectories, with the columns and numbers of ``trajectory.trajectories``."""
-    points, ends = (
-        spark.read.parquet(f"{root}/{part}").withColumnRenamed(_HOUR, "_b").where(F.col("_k").isNotNull()) for part in ("points", "ends")
-    )
-    out = across_buckets(points, ends.drop("_sources"), PREVIOUS_POINT, "sequence_num")
+    points = spark.read.parquet(root).withColumnRenamed(_HOUR, "_b").where(F.col("_k").isNotNull())
+    ends = points.where("_last").select("_k", "_b", F.col("_rn").alias("_cnt"), F.struct(*PREVIOUS_POINT).alias("_last"))
+    out = across_buckets(points.drop("_last"), ends, PREVIOUS_POINT, "sequence_num")
     return out.select(*TRAJECTORY_COLUMNS, "sequence_num", *[f"prev_{c}" for c in PREVIOUS_POINT])
 
 
@@ -74,7 +78,7 @@ def refresh_trajectories(spark: SparkSession, table_root: str, root: str, start:
     of the state table at ``table_root`` were reloaded.
 
     Reads those hours of the state table and, of the trajectories, the hours that
-    their old and new rows have positions in.  A run that stopped half-way is
+    their old and new rows have positions in (of the others, only the state-table hour of each row).  A run that stopped half-way is
     mended by running it again.  Returns the rewritten hours (counted from 1970).
     """
     # In UTC and as plain numbers, so that only these folders are read.
@@ -82,19 +86,19 @@ def refresh_trajectories(spark: SparkSession, table_root: str, root: str, start:
     reloaded = [int(f"{start.astimezone(dt.timezone.utc) + dt.timedelta(hours=i):%Y%m%d%H}") for i in range(hours)]
     fresh = filter_has_position_time(scan_state_table(spark, table_root).where(_row_hour().isin(reloaded))).select(*TRAJECTORY_COLUMNS)
 
-    old = spark.read.parquet(f"{root}/ends").where(F.arrays_overlap("_sources", F.array(*[F.lit(h) for h in reloaded])))
+    old = spark.read.parquet(root).where(F.col("_k").isNotNull() & _row_hour().isin(reloaded))
     new = with_buckets(fresh, "icao24", full_order()).select(F.col("_b").alias(_HOUR))
     # One number for each touched hour.
     touched = sorted(r[0] for r in old.select(_HOUR).union(new).distinct().collect())
     if not touched:
         return []
-    stored = spark.read.parquet(f"{root}/points").where(F.col(_HOUR).isin(touched) & F.col("_k").isNotNull())
+    stored = spark.read.parquet(root).where(F.col(_HOUR).isin(touched) & F.col("_k").isNotNull())
     kept = stored.where(~_row_hour().isin(reloaded)).select(*TRAJECTORY_COLUMNS)
     # Written before the old files go, as they are read here.
     rows = kept.unionByName(fresh).checkpoint()
-    numbered, ends = _numbered_and_ends(rows)
-    emptied = spark.createDataFrame([(h,) for h in touched], "_b long").join(ends.select("_b").distinct(), "_b", "left_anti")
-    _write(numbered.unionByName(emptied, allowMissingColumns=True), ends.unionByName(emptied, allowMissingColumns=True), root)
+    numbered = _numbered(rows)
+    emptied = spark.createDataFrame([(h,) for h in touched], "_b long").join(numbered.select("_b").distinct(), "_b", "left_anti")
+    _write(numbered.unionByName(emptied, allowMissingColumns=True), root)
     return touched
 
 
