@@ -48,6 +48,17 @@ class Fitted:
     holdout_accuracy: float
 
 
+#: Rows that one task passes over at each level of a tree; in memory some 190 bytes each.
+TRAINING_ROWS_PER_TASK = 1_000_000
+
+
+def _dealt_for_training(rows: DataFrame) -> DataFrame:
+    """``rows`` in even parts of bounded size.  As read, a part has as many rows as a
+    split of the files, which narrow or well compressed columns make many."""
+    parts = -(-rows.count() // TRAINING_ROWS_PER_TASK)
+    return rows if parts <= 1 else rows.repartition(max(parts, rows.sparkSession.sparkContext.defaultParallelism))
+
+
 GROUND_FEATURES = ["baro_altitude", "geo_altitude", "velocity", "vertical_rate"]
 
 
@@ -64,7 +75,7 @@ def on_ground_inference(states: DataFrame, max_depth: int = 8) -> Fitted:
     labelled = x.where(F.col("on_ground").isNotNull()).withColumn("label", F.col("on_ground").cast("double"))
     train = labelled.where(~held | F.col("fetch_time").isNull())
     test = labelled.where(held)
-    model = DecisionTreeClassifier(maxDepth=max_depth, seed=7).fit(train)
+    model = DecisionTreeClassifier(maxDepth=max_depth, seed=7).fit(_dealt_for_training(train.select("features", "label")))
     scored = model.transform(test)
     acc_row = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("a")).first()
     acc = float(acc_row["a"]) if acc_row["a"] is not None else float("nan")

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from airstate.operators import hotspots, models, trajectory
 from tests.builders import ts
@@ -68,3 +69,10 @@ def test_airports_meet_fixes_without_moving_the_pairs(spark):
         assert {(r.icao24, r.zone_id) for r in found.collect()} == {(k, "east") for k in "abc"} and found.count() == 9
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_no_task_trains_on_more_rows_than_its_share(spark, monkeypatch):
+    monkeypatch.setattr(models, "TRAINING_ROWS_PER_TASK", 100)
+    dealt = models._dealt_for_training(spark.range(1000).coalesce(1))
+    assert dealt.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 110
+    assert dealt.count() == dealt.distinct().count() == 1000
