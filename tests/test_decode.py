@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from airstate.functions.payload import body_integer_time, parse_body
 from airstate.operators.decode import decode_payloads
 from airstate.operators.landing import classify_payloads
+from tests.builders import body, landing_df, ts, vector
 
 UTC = dt.timezone.utc
 
@@ -114,3 +115,15 @@ def test_bodies_that_close_the_surrounding_text_are_invalid(spark, body):
     status, n = classify(parse_body(F.col("payload")))
     row = spark.createDataFrame([(body,)], "payload string").select(status.alias("status"), n.alias("n")).first()
     assert tuple(row) == ("invalid_json", None)
+
+
+def test_a_filter_on_time_does_not_parse_bodies_again(spark):
+    t = ts(2026, 4, 5, 6)
+    rows = decode_payloads(landing_df(spark, [(1, "bx1", t, body(t, [vector("aa0001", t)]))]))
+    late = rows.where((F.col("fetch_time") >= F.lit(t)) & (F.hour("fetch_time") == 6))
+
+    def parses(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("parseJson")
+
+    assert late.count() == 1
+    assert parses(late) == parses(rows) > 0

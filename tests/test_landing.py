@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from airstate.operators.landing import classify_payloads, duplicate_payloads, split_quarantine
 from airstate.sources.landing_zone import scan_landing, write_landing
-from tests.builders import scenario, ts
+from tests.builders import body, landing_df, scenario, ts
 
 
 def test_land_then_scan_round_trip(spark, tmp_path):
@@ -44,3 +44,16 @@ def test_empty_body_is_a_zero_byte_file(spark, tmp_path):
     empty = [r["capture_id"] for r in p.collect() if r["payload"] == ""]
     assert empty and all(os.path.getsize(os.path.join(root, written[c])) == 0 for c in empty)
     assert written[empty[0]] == "bx1/2026/04/05/08/states_20260405_081004.json"
+
+
+def test_many_hour_folders_are_listed_in_few_tasks(spark, tmp_path):
+    hours = [ts(2026, 4, 1 + k // 24, k % 24) for k in range(100)]
+    root = str(tmp_path / "landing")
+    write_landing(landing_df(spark, [(k, "bx1", h, body(h, [])) for k, h in enumerate(hours)]), root)
+    spark.sparkContext.setJobGroup("listing", "list hour folders")
+    files = scan_landing(spark, root, hours)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for j in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(j).stageIds]
+    assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) <= 64
+    assert files.count() == 100
